@@ -25,7 +25,7 @@ from wordsift.operators.tokenize import tokenize
 from wordsift.plans import pipelines as P
 from wordsift.plans import runs_history
 from wordsift.plans.jobs import count_words, rank_common_words
-from wordsift.session import fresh_dir
+from wordsift.session import cut_lineage, fresh_dir
 from wordsift.sources import count_tables
 from wordsift.sources.corpus import corpus_file_map, corpus_lines, dedupe_lines, tagged_lines
 from wordsift.sources.stoplists import load_stopword_files as stop_files
@@ -250,29 +250,30 @@ def common_words_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _read_back_counts(spark: SparkSession, out: str) -> DataFrame:
-    parts = F.split(F.col("text"), "\t", 2)
-    return read_text_lines(spark, out).select(
-        F.element_at(parts, 1).alias("word"), F.element_at(parts, 2).cast("bigint").alias("cnt")
-    )
+def _counted_and_written(spark: SparkSession, counts: DataFrame, name: str) -> DataFrame:
+    """Materialise ``counts`` once, write it as sorted text lines, and return the materialised rows.
+
+    The rows are returned from the checkpoint rather than parsed back from
+    the text, because a word may hold characters (tab, CR) that the text
+    layout cannot carry unambiguously.
+    """
+    counts = cut_lineage(counts)
+    text_files.sink_word_counts(counts, fresh_dir(spark, name), sort=True)
+    return counts
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count of one corpus written as sorted ``word<TAB>count`` lines; rows read back."""
+    """Word count of one corpus written as sorted ``word<TAB>count`` lines."""
     t = _t(spark, folder)
     lines = corpus_lines(t.text_lines, t.corpus_files, [SINGLE_CORPUS], ["text"])
-    out = fresh_dir(spark, "word-count")
-    text_files.sink_word_counts(count_words(lines, WHITESPACE), out, sort=True)
-    return _read_back_counts(spark, out)
+    return _counted_and_written(spark, count_words(lines, WHITESPACE), "word-count")
 
 
 def word_count_custom_separator(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count of one corpus split on a literal separator set, written sorted; rows read back."""
+    """Word count of one corpus split on a literal separator set, written sorted by word."""
     t = _t(spark, folder)
     lines = corpus_lines(t.text_lines, t.corpus_files, [SEPARATOR_CORPUS], ["text"])
-    out = fresh_dir(spark, "word-count-separator")
-    text_files.sink_word_counts(count_words(lines, DEFAULT_DELIMITERS), out, sort=True)
-    return _read_back_counts(spark, out)
+    return _counted_and_written(spark, count_words(lines, DEFAULT_DELIMITERS), "word-count-separator")
 
 
 def _topk_job(spark: SparkSession, folder: str, utf16: bool) -> DataFrame:
