@@ -1,0 +1,59 @@
+"""Keyed result tables kept up to date by streaming micro-batches.
+
+Spark has no built-in mutable table format here, so a keyed table is a
+*changelog*: each micro-batch writes the new values of the keys it changed
+into its own ``batch_id=<n>`` folder.  The current table is, per key, the
+value from the highest batch.  Writing a batch overwrites its own folder, so
+a batch that Spark replays after a failure (same ``batch_id``, same rows)
+leaves the table as it was: the sink is idempotent and the query is
+exactly-once end to end.  ``compact`` folds the log into one snapshot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangelogTable:
+    """A folder of per-batch updates of a table keyed by ``keys``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={batch_id}"
+
+    def write_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Record the new values of the keys changed by one micro-batch (idempotent)."""
+        updates.write.mode("overwrite").parquet(self.batch_path(batch_id))
+
+    def log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.root)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return None
+            raise
+
+    def current(self) -> DataFrame | None:
+        """Per key, the row of the highest batch that wrote it (without ``batch_id``)."""
+        log = self.log()
+        if log is None:
+            return None
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        latest = log.groupBy(*self.keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
+        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+    def compact(self, out_dir: str) -> DataFrame:
+        """Write the current table as one snapshot folder and return it as read back."""
+        cur = self.current()
+        if cur is None:
+            raise ValueError("the table has no batches yet")
+        cur.write.mode("errorifexists").parquet(out_dir)
+        return self.spark.read.parquet(out_dir)
