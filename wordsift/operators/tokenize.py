@@ -97,7 +97,8 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "w
     The stop list is broadcast after a size check; a list too large for that
     is anti-joined with a shuffle instead.
     """
-    stop = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")).distinct())
+    # An anti join ignores repeated stop words, so the list needs no distinct.
+    stop = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")))
     kept = tokens.join(stop, tokens[word_col] == stop["_stop"], "left_anti")
     return kept.select(*tokens.columns)
 

@@ -63,7 +63,7 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of one corpus's visible files, each line once, text untouched."""
     t = _t(spark, folder)
-    return corpus_lines(t.text_lines, t.corpus_files, [SINGLE_CORPUS], ["line_no", "text"]).select(
+    return corpus_lines(t.text_lines, t.corpus_files, [SINGLE_CORPUS], ["file_id", "line_no", "text"]).select(
         "line_id", "file_id", "line_no", "text"
     )
 

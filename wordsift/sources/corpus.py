@@ -25,9 +25,21 @@ from wordsift.session import broadcast_if_small
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "written_at", "arrived_at")
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` for a table whose rows sharing a key are identical copies.
+
+    Because copies agree on every column, a distinct over the kept columns
+    keeps one row per key.  Hash-partitioning on the key first makes that a
+    single shuffle followed by a hash aggregate: no sort of whole lines (as
+    ``dropDuplicates`` on a string payload would need) and no map-side pass
+    over nearly unique keys.
+    """
+    return df.repartition(key).distinct()
+
+
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``; re-delivered copies are identical, so any one stands for all."""
-    return lines.dropDuplicates(["line_id"])
+    return drop_copies(lines, "line_id")
 
 
 def corpus_file_map(files: DataFrame, corpora: Sequence[str] | None = None) -> DataFrame:
@@ -46,13 +58,13 @@ def corpus_lines(
 ) -> DataFrame:
     """Distinct lines of the named corpora, with a ``corpus`` column.
 
-    ``columns`` are the ``text_lines`` columns to keep; ``line_id`` and
-    ``file_id`` are always kept.
+    ``columns`` are the ``text_lines`` columns to keep (``line_id`` always
+    is); only those travel through the de-duplicating shuffle.
     """
-    cols = list(dict.fromkeys(["line_id", "file_id", *columns]))
+    cols = list(dict.fromkeys(["line_id", *columns]))
     fmap = broadcast_if_small(corpus_file_map(files, corpora))
-    joined = lines.select(*cols).join(fmap, "file_id")
-    return dedupe_lines(joined).select(*cols, "corpus")
+    joined = lines.select(*dict.fromkeys([*cols, "file_id"])).join(fmap, "file_id")
+    return dedupe_lines(joined.select(*cols, "corpus"))
 
 
 def tagged_lines(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordsift.sources.corpus import drop_copies
 from wordsift.functions.text import (
     COUNT_FIELD_SEPARATORS,
     count_line_fields,
@@ -26,7 +27,7 @@ class InvalidCountLine(ValueError):
 
 def dedupe_count_lines(count_lines: DataFrame) -> DataFrame:
     """One row per ``count_line_id``; repeated ids are exact copies."""
-    return count_lines.dropDuplicates(["count_line_id"])
+    return drop_copies(count_lines, "count_line_id")
 
 
 def parse_count_lines(count_lines: DataFrame, line_col: str = "line") -> DataFrame:
