@@ -84,31 +84,25 @@ def is_ascii_blank(s: Column | str) -> Column:
     return c.isNull() | (F.length(F.trim(c, F.lit(WHITESPACE_VT))) == 0)
 
 
-def count_line_fields(line: Column | str) -> Column:
-    """Fields of a saved ``word<TAB>count`` line.
+def split_count_line(line: Column | str) -> Column:
+    """Raw fields of a saved ``word<TAB>count`` line, split on runs of space, tab, form feed, vertical tab.
 
-    Runs of space, tab, form feed and vertical tab separate fields; a leading
-    run gives an empty first field and trailing empty fields are dropped.  Line
-    breaks are not separators, so a trailing CR stays in the last field.
+    Line breaks are not separators, so a trailing CR stays in the last field.
+    A leading run gives an empty first field; see :func:`drop_trailing_empty`.
     """
-    parts = F.split(_col(line), char_class(COUNT_FIELD_SEPARATORS) + "+", -1)
-    # Only the last element can be an empty trailing field, and only when the
-    # line ends with a separator run (or is empty or made of separators only).
-    n = F.size(parts)
-    drop_last = (n > 0) & (F.element_at(parts, -1) == F.lit(""))
-    kept = F.when(drop_last, F.slice(parts, 1, n - 1)).otherwise(parts)
-    # A line of separators only splits into ['', ''] -> [''] after one drop:
-    # that remaining field is trailing too.
-    return F.when((F.size(kept) == 1) & (F.element_at(kept, 1) == F.lit("")), F.array().cast("array<string>")).otherwise(kept)
-
-
-def parse_count_line(line: Column | str) -> tuple[Column, Column, Column]:
-    """(word, cnt, valid) of a saved count line; word and cnt are NULL unless valid."""
-    fields = count_line_fields(line)
-    first = F.element_at(fields, 1)
-    second = F.when(F.size(fields) >= 2, F.element_at(fields, 2))
-    value = to_bigint_checked(second)
-    valid = F.coalesce((F.size(fields) >= 2) & (first != F.lit("")) & value.isNotNull(), F.lit(False))
-    word = F.when(valid, first)
-    cnt = F.when(valid, value)
-    return word, cnt, valid
+    return F.split(_col(line), char_class(COUNT_FIELD_SEPARATORS) + "+", -1)
+
+
+def drop_trailing_empty(parts: Column | str) -> Column:
+    """The fields without trailing empty ones.
+
+    Runs of separators are merged, so an empty field can only be the first
+    (leading run) or the last (trailing run); a line of separators only gives
+    two empty fields, both trailing.  ``parts`` should be a column reference:
+    it is read several times.
+    """
+    p = _col(parts)
+    n = F.size(p)
+    kept = F.when((n > 0) & (F.element_at(p, -1) == F.lit("")), F.slice(p, 1, n - 1)).otherwise(p)
+    all_empty = (F.size(kept) == 1) & (F.element_at(kept, 1) == F.lit(""))
+    return F.when(all_empty, F.array().cast("array<string>")).otherwise(kept)

@@ -18,7 +18,7 @@ from wordsift.functions.text import WHITESPACE_VT
 from wordsift.operators.counting import common_words, count_by_source
 from wordsift.operators.tokenize import keep_words, tokenize
 from wordsift.sources.corpus import corpus_lines, dedupe_lines, tagged_lines
-from wordsift.sources.stoplists import load_stopwords
+from wordsift.sources.stoplists import stopword_pieces
 from wordsift.sources.tables import Tables
 
 # The two corpora compared by default, and the stop list applied.
@@ -29,7 +29,8 @@ MIN_LEN = 5
 
 
 def stopwords(t: Tables, list_name: str = STOP_LIST) -> DataFrame:
-    return load_stopwords(t.stop_lines, list_name)
+    """Stop words to anti-join against (repeats are harmless there)."""
+    return stopword_pieces(t.stop_lines, list_name)
 
 
 def all_lines(t: Tables, columns: Sequence[str] = ("line_id", "text")) -> DataFrame:

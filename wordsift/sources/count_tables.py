@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.sources.corpus import drop_copies
 from wordsift.functions.text import (
     COUNT_FIELD_SEPARATORS,
-    count_line_fields,
+    drop_trailing_empty,
     is_signed_decimal,
-    parse_count_line,
+    split_count_line,
 )
+from wordsift.sources.corpus import drop_copies
 
 
 class InvalidCountLine(ValueError):
@@ -30,10 +30,38 @@ def dedupe_count_lines(count_lines: DataFrame) -> DataFrame:
     return drop_copies(count_lines, "count_line_id")
 
 
+def with_count_fields(count_lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds ``_fields`` (split, trailing empty fields dropped) and ``_value`` (the count, if it parses).
+
+    Each step is its own projection over column references, so the split
+    runs once per line and the generated code stays small.
+    """
+    d = count_lines.withColumn("_parts", split_count_line(line_col))
+    d = d.withColumn("_fields", drop_trailing_empty("_parts")).drop("_parts")
+    d = d.withColumn("_second", F.when(F.size("_fields") >= 2, F.element_at("_fields", 2)))
+    d = d.withColumn("_value", F.when(is_signed_decimal("_second"), F.col("_second").try_cast("bigint")))
+    return d.drop("_second")
+
+
+# A valid count line: a non-empty first field, a run of separators, then a
+# second field that is an optional sign and decimal digits, ending at a
+# separator or at the end of the line.  This is the same rule as splitting
+# into fields (see ``with_count_fields``), written as one anchored pattern.
+VALID_COUNT_LINE = r"(?s)^([^ \t\f\x0B]+)[ \t\f\x0B]+([+-]?[0-9]+)(?:[ \t\f\x0B].*)?\z"
+
+
 def parse_count_lines(count_lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``word``, ``cnt`` and ``valid`` to each count line (word and cnt NULL unless valid)."""
-    word, cnt, valid = parse_count_line(line_col)
-    return count_lines.withColumns({"word": word, "cnt": cnt, "valid": valid})
+    """Adds ``word``, ``cnt`` and ``valid`` to each count line (word and cnt NULL unless valid).
+
+    The count must also fit in a signed 64-bit integer.
+    """
+    line = F.col(line_col)
+    matched = F.coalesce(line.rlike(VALID_COUNT_LINE), F.lit(False))
+    value = F.when(matched, F.regexp_extract(line, VALID_COUNT_LINE, 2).try_cast("bigint"))
+    d = count_lines.withColumn("cnt", value)
+    d = d.withColumn("valid", matched & F.col("cnt").isNotNull())
+    d = d.withColumn("word", F.when(F.col("valid"), F.regexp_extract(line, VALID_COUNT_LINE, 1)))
+    return d.withColumn("cnt", F.when(F.col("valid"), F.col("cnt")))
 
 
 def scan_word_counts(count_lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -58,26 +86,25 @@ def valid_counts(count_lines: DataFrame) -> DataFrame:
     return parsed.where("valid").select("run_id", "word", "cnt")
 
 
-def count_line_reason(line_col: str = "line"):
-    """Why a count line is invalid: 'blank', 'missing_count', 'bad_count'; NULL when valid."""
+def with_count_line_reason(count_lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds ``reason``: 'blank', 'missing_count' or 'bad_count' for invalid lines, NULL for valid ones."""
+    d = with_count_fields(count_lines, line_col)
     line = F.col(line_col)
     blank = line.isNull() | (F.length(F.trim(line, F.lit(COUNT_FIELD_SEPARATORS))) == 0)
-    fields = count_line_fields(line)
-    missing = (F.size(fields) < 2) | (F.element_at(fields, 1) == F.lit(""))
-    second = F.element_at(fields, 2)
-    bad = ~is_signed_decimal(second) | second.try_cast("bigint").isNull()
-    return (
+    missing = (F.size("_fields") < 2) | (F.element_at("_fields", 1) == F.lit(""))
+    reason = (
         F.when(blank, F.lit("blank"))
         .when(missing, F.lit("missing_count"))
-        .when(bad, F.lit("bad_count"))
+        .when(F.col("_value").isNull(), F.lit("bad_count"))
     )
+    return d.withColumn("reason", reason).drop("_fields", "_value")
 
 
 def quarantine_count_lines(count_lines: DataFrame) -> DataFrame:
     """Invalid lines with a reason: ``count_line_id, run_id, line, reason``."""
     d = dedupe_count_lines(count_lines)
     return (
-        d.withColumn("reason", count_line_reason("line"))
+        with_count_line_reason(d)
         .where(F.col("reason").isNotNull())
         .select("count_line_id", "run_id", "line", "reason")
     )
@@ -92,12 +119,11 @@ def split_count_lines(
     in exactly one of them; existing folders are refused.  Returns both
     tables as read back.
     """
-    d = dedupe_count_lines(count_lines).withColumn("reason", count_line_reason("line"))
-    word, cnt, _ = parse_count_line("line")
+    d = parse_count_lines(with_count_line_reason(dedupe_count_lines(count_lines)))
     d.where(F.col("reason").isNotNull()).select("count_line_id", "run_id", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine_dir)
-    d.where(F.col("reason").isNull()).select("run_id", word.alias("word"), cnt.alias("cnt")).write.mode(
+    d.where(F.col("reason").isNull()).select("run_id", "word", "cnt").write.mode(
         "errorifexists"
     ).parquet(valid_dir)
     return spark.read.parquet(quarantine_dir), spark.read.parquet(valid_dir)

@@ -33,6 +33,16 @@ def stopword_lines_from_entries(entries: DataFrame, entry_col: str = "entry") ->
     return e.where(F.col("word") != "").distinct()
 
 
+def stopword_pieces(stop_lines: DataFrame, list_name: str = "default") -> DataFrame:
+    """The words of one list, repeats included: enough for an anti join, which ignores repeats.
+
+    Skipping the distinct keeps the stop list a single map-only stage.
+    """
+    entries = stop_lines.where(F.col("list_name") == list_name)
+    words = entries.select(F.explode(split_tokens("entry", WHITESPACE_VT)).alias("word"))
+    return words.where(F.col("word") != "")
+
+
 def load_stopwords(stop_lines: DataFrame, list_name: str = "default") -> DataFrame:
     """Stop words of one list in the ``stop_lines`` table, as ``(word)``."""
     return stopwords_from_entries(stop_lines.where(F.col("list_name") == list_name))
