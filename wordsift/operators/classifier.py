@@ -54,14 +54,16 @@ def classify_files(lines: DataFrame, files: DataFrame, alpha: float = 1.0) -> Da
     ``corpus`` is the catalogue label (NULL for unassigned, hidden or unknown
     files); ``correct`` compares it with the leave-one-out prediction.
     """
-    fw = file_word_counts(lines)
     labels = broadcast_if_small(file_labels(files))
-    fw = fw.join(labels, "file_id", "left")
+    fw = file_word_counts(lines).join(labels, "file_id", "left")
     labelled = fw.where(F.col("label").isNotNull())
 
-    # Model aggregates.
+    # Model aggregates (label is joined after summing, so every aggregate
+    # buffer is numeric and hash-aggregated).
     cw = labelled.groupBy(F.col("label").alias("c"), "word").agg(F.sum("n").alias("n_cw"))
-    per_file = fw.groupBy("file_id").agg(F.sum("n").alias("n_f"), F.first("label").alias("label"))
+    per_file = (
+        file_word_counts(lines).groupBy("file_id").agg(F.sum("n").alias("n_f")).join(labels, "file_id", "left")
+    )
     classes = (
         per_file.where(F.col("label").isNotNull())
         .groupBy(F.col("label").alias("c"))

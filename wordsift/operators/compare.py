@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from wordsift.functions.text import WHITESPACE_VT, is_ascii_blank, split_tokens
 from wordsift.operators.numbering import number_rows
 from wordsift.session import broadcast_if_small
+from wordsift.sources.corpus import drop_copies
 
 FILE_KEY = ["run_id", "side"]
 LINE_ORDER = ["line_no", "result_line_id"]
 
 
 def _distinct_lines(result_lines: DataFrame) -> DataFrame:
-    return result_lines.dropDuplicates(["result_line_id"]).select(
-        "result_line_id", "run_id", "side", "line_no", "line"
-    )
+    cols = result_lines.select("result_line_id", "run_id", "side", "line_no", "line")
+    return drop_copies(cols, "result_line_id")
 
 
 def _pair(numbered: DataFrame, extra: list[str]) -> DataFrame:

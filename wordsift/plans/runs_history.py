@@ -12,11 +12,13 @@ in any order, or applying one twice, gives the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.operators.ranking import top_k_per_group
 from wordsift.session import broadcast_if_small
+from wordsift.sources.corpus import drop_copies
 from wordsift.sources.count_tables import valid_counts
 
 TABLE_COLUMNS = ["input_path", "word", "cnt", "run_id", "submitted_at"]
@@ -24,7 +26,7 @@ TABLE_COLUMNS = ["input_path", "word", "cnt", "run_id", "submitted_at"]
 
 def successful_word_count_runs(job_runs: DataFrame) -> DataFrame:
     """``run_id, input_path, submitted_at`` of word-count runs that succeeded."""
-    r = job_runs.dropDuplicates(["run_id"]).where(
+    r = drop_copies(job_runs, "run_id").where(
         (F.col("job") == "word_count") & (F.upper(F.col("status")) == "SUCCEEDED")
     )
     return r.select("run_id", F.element_at("argv", 1).alias("input_path"), "submitted_at")
@@ -71,8 +73,9 @@ class LatestCountsTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/commits")
-        except Exception as e:  # the folder does not exist before the first merge
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        except AnalysisException as e:
+            # The folder does not exist before the first merge.
+            if "PATH_NOT_FOUND" in str(e):
                 return None
             raise
 
