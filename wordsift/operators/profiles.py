@@ -189,3 +189,50 @@ def late_line_report(lines: DataFrame, late_after_seconds: int = 7200) -> DataFr
         F.max("_lag").alias("max_lag_seconds"),
     )
 
+
+
+def stop_list_dead_entries(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Stop words that match no token at all: ``word``, candidates for pruning the list.
+
+    The stop list is the small side throughout: tokens are semi-joined to it
+    (broadcast after a size check), so only matched stop words are shuffled.
+    """
+    stop = stopwords.select("word").distinct()
+    matched = tokens.select("word").join(broadcast_if_small(stop), "word", "left_semi").distinct()
+    return stop.join(matched, "word", "left_anti")
+
+
+def corpus_vocabulary_overlap(kept_tokens: DataFrame, corpora: DataFrame) -> DataFrame:
+    """Per pair of corpora: distinct kept words of each, words shared, and their Jaccard index.
+
+    Columns ``corpus_a, corpus_b, n_a, n_b, shared, jaccard`` for every pair
+    ``corpus_a < corpus_b`` of ``corpora``; ``jaccard`` is NULL when neither
+    corpus has a word.  The word join gives at most C(C-1)/2 rows per word for
+    C corpora.
+    """
+    cw = kept_tokens.select("corpus", "word").distinct()
+    sizes = cw.groupBy("corpus").agg(F.count("*").alias("n"))
+    a = cw.select(F.col("corpus").alias("corpus_a"), "word")
+    b = cw.select(F.col("corpus").alias("corpus_b"), "word")
+    shared = (
+        a.join(b, "word").where(F.col("corpus_a") < F.col("corpus_b")).groupBy("corpus_a", "corpus_b").count()
+    )
+    names = broadcast_if_small(corpora.select("corpus").distinct(), 10_000)
+    key = "_pair_key"
+    pairs = (
+        names.select(F.col("corpus").alias("corpus_a"), F.lit(0).alias(key))
+        .join(names.select(F.col("corpus").alias("corpus_b"), F.lit(0).alias(key)), key)
+        .where(F.col("corpus_a") < F.col("corpus_b"))
+        .drop(key)
+    )
+    sa = sizes.select(F.col("corpus").alias("corpus_a"), F.col("n").alias("n_a"))
+    sb = sizes.select(F.col("corpus").alias("corpus_b"), F.col("n").alias("n_b"))
+    out = pairs.join(sa, "corpus_a", "left").join(sb, "corpus_b", "left").join(shared, ["corpus_a", "corpus_b"], "left")
+    n_a = F.coalesce("n_a", F.lit(0)).cast("bigint")
+    n_b = F.coalesce("n_b", F.lit(0)).cast("bigint")
+    common = F.coalesce("count", F.lit(0)).cast("bigint")
+    union = n_a + n_b - common
+    return out.select(
+        "corpus_a", "corpus_b", n_a.alias("n_a"), n_b.alias("n_b"), common.alias("shared"),
+        F.when(union > 0, common / union).alias("jaccard"),
+    )

@@ -354,6 +354,18 @@ def suggest_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return profile_ops.suggest_stopwords(kept, SUGGEST_K)
 
 
+def stop_list_dead_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Default stop-list words that match no token of any corpus."""
+    t = _t(spark, folder)
+    return profile_ops.stop_list_dead_entries(P.corpus_tokens(t), P.stopwords(t))
+
+
+def corpus_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared kept vocabulary and Jaccard index of every pair of corpora."""
+    t = _t(spark, folder)
+    return profile_ops.corpus_vocabulary_overlap(P.kept_corpus_tokens(t), P.corpus_names(t))
+
+
 def orphan_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lines belonging to no corpus, by reason."""
     t = _t(spark, folder)

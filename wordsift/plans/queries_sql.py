@@ -235,6 +235,22 @@ SUGGEST_STOPWORDS = (
     "SELECT CAST(row_number() OVER (ORDER BY n_files DESC, word) AS INTEGER) AS rank, word, n_files "
     "FROM s ORDER BY n_files DESC, word LIMIT 50"
 )
+STOP_LIST_DEAD_ENTRIES = (
+    f"WITH {_CORPUS_CHAIN}, {_STOP} SELECT word FROM stop s "
+    "WHERE NOT EXISTS (SELECT 1 FROM ctokens t WHERE t.word = s.word)"
+)
+CORPUS_VOCABULARY_OVERLAP = (
+    f"WITH {_KEPT_CORPUS_CHAIN}, names AS (SELECT DISTINCT corpus FROM corpus_files WHERE corpus IS NOT NULL), "
+    "cw AS (SELECT DISTINCT corpus, word FROM kept_c), n AS (SELECT corpus, count(*) AS n FROM cw GROUP BY corpus), "
+    "sh AS (SELECT a.corpus AS corpus_a, b.corpus AS corpus_b, count(*) AS shared FROM cw a JOIN cw b "
+    "ON a.word = b.word AND a.corpus < b.corpus GROUP BY ALL), "
+    "p AS (SELECT a.corpus AS corpus_a, b.corpus AS corpus_b FROM names a JOIN names b ON a.corpus < b.corpus), "
+    "j AS (SELECT p.corpus_a, p.corpus_b, coalesce(na.n, 0) AS n_a, coalesce(nb.n, 0) AS n_b, "
+    "coalesce(sh.shared, 0) AS shared FROM p LEFT JOIN n na ON na.corpus = p.corpus_a "
+    "LEFT JOIN n nb ON nb.corpus = p.corpus_b LEFT JOIN sh USING (corpus_a, corpus_b)) "
+    "SELECT corpus_a, corpus_b, n_a, n_b, shared, "
+    "CASE WHEN n_a + n_b - shared > 0 THEN shared / (n_a + n_b - shared) END AS jaccard FROM j"
+)
 ORPHAN_LINES_AUDIT = (
     f"WITH {_LINES}, r AS (SELECT l.line_id, l.file_id, CASE WHEN f.file_id IS NULL THEN 'unknown_file' "
     "WHEN f.corpus IS NULL THEN 'no_corpus' "
