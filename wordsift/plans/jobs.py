@@ -20,6 +20,7 @@ import re
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordsift.functions.text import WHITESPACE, WHITESPACE_VT
@@ -136,6 +137,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except JobArgumentError as e:
         print(f"error: {e}", file=sys.stderr)
         return 2
+    except AnalysisException as e:
+        if "PATH_ALREADY_EXISTS" not in str(e):
+            raise
+        print(f"error: the output folder already exists: {rest[-2] if job == 'topk_common_words' else rest[1]}", file=sys.stderr)
+        return 1
     finally:
         spark.stop()
     return 0
