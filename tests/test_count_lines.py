@@ -84,3 +84,23 @@ def test_totals(lines):
     assert got[11] == (1, 0, 1, 1)
     # 3 + 4 - 2 + 7 + max: the sum does not fit in 64 bits and is reported as NULL.
     assert got[10] == (14, 9, 5, None)
+
+
+def test_latest_counts_table_is_idempotent(spark, scratch):
+    import datetime as dt
+
+    from wordsift.plans.runs_history import LatestCountsTable
+
+    t0 = dt.datetime(2026, 1, 1)
+    schema = "input_path string, word string, cnt bigint, run_id bigint, submitted_at timestamp_ntz"
+    old = spark.createDataFrame([("/in", "a", 1, 1, t0), ("/in", "b", 5, 1, t0)], schema)
+    new = spark.createDataFrame([("/in", "a", 3, 2, t0 + dt.timedelta(days=1))], schema)
+    table = LatestCountsTable(spark, f"{scratch}/latest")
+    table.merge(old)
+    table.merge(new)
+    first = sorted(tuple(r) for r in table.read().select("input_path", "word", "cnt", "run_id").collect())
+    assert first == [("/in", "a", 3, 2), ("/in", "b", 5, 1)]
+    # Re-applying an already merged (older) run changes nothing.
+    table.merge(old)
+    again = sorted(tuple(r) for r in table.read().select("input_path", "word", "cnt", "run_id").collect())
+    assert again == first and table.version() == 3

@@ -96,8 +96,17 @@ def scan_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_count_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid saved count lines with a reason."""
-    return count_tables.quarantine_count_lines(_t(spark, folder).count_lines)
+    """Invalid saved count lines with a reason, set aside in a quarantine table.
+
+    The valid lines are written beside it as a parsed ``run_id, word, cnt``
+    table, so later merges read only valid counts; the quarantine table is
+    returned as read back.
+    """
+    t = _t(spark, folder)
+    quarantine, _ = count_tables.split_count_lines(
+        spark, t.count_lines, fresh_dir(spark, "count-lines-quarantine"), fresh_dir(spark, "count-lines-valid")
+    )
+    return quarantine.select("count_line_id", "run_id", "line", "reason")
 
 
 def sink_word_counts(spark: SparkSession, folder: str) -> DataFrame:
