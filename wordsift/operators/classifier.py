@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wordsift.functions.text import WHITESPACE_VT, is_hidden_path
 from wordsift.operators.ranking import top_k_per_group
 from wordsift.operators.tokenize import tokenize
-from wordsift.session import attach_totals, broadcast_if_small
+from wordsift.session import attach_totals, broadcast_if_small, cut_lineage
 from wordsift.sources.corpus import dedupe_lines
 
 # Largest number of corpora (classes) the model accepts; each file is scored against all of them.
@@ -55,14 +55,16 @@ def classify_files(lines: DataFrame, files: DataFrame, alpha: float = 1.0) -> Da
     files); ``correct`` compares it with the leave-one-out prediction.
     """
     labels = broadcast_if_small(file_labels(files))
-    fw = file_word_counts(lines).join(labels, "file_id", "left")
+    # File-word counts feed the model and the scoring: materialise them once.
+    counts = cut_lineage(file_word_counts(lines))
+    fw = counts.join(labels, "file_id", "left")
     labelled = fw.where(F.col("label").isNotNull())
 
     # Model aggregates (label is joined after summing, so every aggregate
     # buffer is numeric and hash-aggregated).
     cw = labelled.groupBy(F.col("label").alias("c"), "word").agg(F.sum("n").alias("n_cw"))
     per_file = (
-        file_word_counts(lines).groupBy("file_id").agg(F.sum("n").alias("n_f")).join(labels, "file_id", "left")
+        counts.groupBy("file_id").agg(F.sum("n").alias("n_f")).join(labels, "file_id", "left")
     )
     classes = (
         per_file.where(F.col("label").isNotNull())

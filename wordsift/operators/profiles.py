@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsift.functions.text import code_points, is_hidden_path
+from wordsift.functions.text import WHITESPACE_VT, code_points, is_hidden_path, split_tokens
 from wordsift.operators.ranking import top_k_per_group
-from wordsift.session import attach_totals, broadcast_if_small
+from wordsift.session import attach_totals, broadcast_if_small, cut_lineage
 
 
 def count_by_corpus(tokens: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def tfidf_top_terms(kept_tokens: DataFrame, k: int = 5) -> DataFrame:
     holding it and N the number of files with any kept token.  N is a single
     aggregate value, joined as a one-row table.
     """
-    tf = kept_tokens.groupBy("file_id", "word").agg(F.count("*").alias("tf"))
+    # tf feeds three aggregates; materialising it once keeps the tokens from
+    # being scanned, de-duplicated and split three times.
+    tf = cut_lineage(kept_tokens.groupBy("file_id", "word").agg(F.count("*").alias("tf")))
     df = tf.groupBy("word").agg(F.count("*").alias("df"))
     n_files = tf.select("file_id").distinct().agg(F.count("*").alias("n"))
     scored = attach_totals(tf.join(df, "word"), n_files).select(
@@ -57,16 +59,16 @@ def word_count_by_month(tokens: DataFrame) -> DataFrame:
 def vocabulary_growth(tokens: DataFrame) -> DataFrame:
     """Per corpus and month: distinct words, and words first seen in the corpus that month.
 
-    One grouping by (corpus, month, word) feeds both counts: the distinct
-    words of a month, and per (corpus, word) the earliest month.
+    One grouping by (corpus, month, word) gives the distinct words of each
+    month; a window over (corpus, word), which holds at most one row per
+    month, marks each word's first month; one small aggregate counts both.
     """
     t = tokens.where(F.col("written_at").isNotNull())
     cmw = t.groupBy("corpus", _month().alias("month"), "word").agg(F.lit(1).alias("_one"))
-    distinct = cmw.groupBy("corpus", "month").agg(F.count("*").alias("distinct_words"))
-    first = cmw.groupBy("corpus", "word").agg(F.min("month").alias("month"))
-    new = first.groupBy("corpus", "month").agg(F.count("*").alias("new_words"))
-    return distinct.join(new, ["corpus", "month"], "left").select(
-        "corpus", "month", "distinct_words", F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words")
+    first = F.min("month").over(Window.partitionBy("corpus", "word"))
+    marked = cmw.select("corpus", "month", (F.col("month") == first).alias("_new"))
+    return marked.groupBy("corpus", "month").agg(
+        F.count("*").alias("distinct_words"), F.count_if("_new").alias("new_words")
     )
 
 
@@ -110,30 +112,32 @@ def hapax_per_corpus(tokens: DataFrame, corpora: DataFrame) -> DataFrame:
     )
 
 
-def corpus_profile(lines: DataFrame, tokens: DataFrame, files: DataFrame) -> DataFrame:
+def corpus_profile(lines: DataFrame, files: DataFrame, separators: str = WHITESPACE_VT) -> DataFrame:
     """Per corpus: files, lines, blank lines, tokens, distinct words and long tokens.
 
-    ``lines`` are the distinct lines of all corpora (``corpus, line_id``),
-    ``tokens`` their tokens with ``line_id``, ``files`` the visible files
-    (``corpus, file_id``), lines or not.
+    ``lines`` are the distinct lines of all corpora (``corpus, text``),
+    ``files`` the visible files (``corpus, file_id``), lines or not.  One
+    pass: ``posexplode_outer`` keeps a line without tokens as one row with a
+    NULL word, so a first aggregate by (corpus, word) carries the line counts
+    along with the token counts, and a second, tiny one by corpus finishes.
     """
-    per_line = tokens.groupBy("corpus", "line_id").agg(
-        F.count("*").alias("_t"), F.count_if(code_points("word") >= 5).alias("_l")
+    arr = F.filter(split_tokens("text", separators), lambda w: w != F.lit(""))
+    toks = lines.select("corpus", F.posexplode_outer(arr).alias("pos", "word"))
+    per_word = toks.groupBy("corpus", "word").agg(
+        F.count("word").alias("_t"),
+        F.count_if(code_points("word") >= 5).alias("_l"),
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("_lines"),
+        F.count_if(F.col("pos").isNull()).alias("_blank"),
     )
-    line_stats = (
-        lines.select("corpus", "line_id")
-        .join(per_line, ["corpus", "line_id"], "left")
-        .groupBy("corpus")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.col("_t").isNull()).alias("n_blank"),
-            F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("n_tokens"),
-            F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("n_long"),
-        )
+    stats = per_word.groupBy("corpus").agg(
+        F.sum("_lines").alias("n_lines"),
+        F.sum("_blank").alias("n_blank"),
+        F.sum("_t").alias("n_tokens"),
+        F.count("word").alias("n_words"),
+        F.sum("_l").alias("n_long"),
     )
-    words = tokens.select("corpus", "word").distinct().groupBy("corpus").agg(F.count("*").alias("n_words"))
     n_files = files.groupBy("corpus").agg(F.count("*").alias("n_files"))
-    out = n_files.join(line_stats, "corpus", "left").join(words, "corpus", "left")
+    out = n_files.join(stats, "corpus", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -210,7 +214,7 @@ def corpus_vocabulary_overlap(kept_tokens: DataFrame, corpora: DataFrame) -> Dat
     corpus has a word.  The word join gives at most C(C-1)/2 rows per word for
     C corpora.
     """
-    cw = kept_tokens.select("corpus", "word").distinct()
+    cw = cut_lineage(kept_tokens.select("corpus", "word").distinct())
     sizes = cw.groupBy("corpus").agg(F.count("*").alias("n"))
     a = cw.select(F.col("corpus").alias("corpus_a"), "word")
     b = cw.select(F.col("corpus").alias("corpus_b"), "word")

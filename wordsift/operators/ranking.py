@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.text import utf16_key
 from wordsift.operators.numbering import number_rows
-from wordsift.session import broadcast_if_small
+from wordsift.session import broadcast_if_small, cut_lineage
 
 
 def count_order(utf16: bool = False, cnt_col: str = "cnt", word_col: str = "word") -> list[Column]:
@@ -56,6 +56,8 @@ def top_count_levels(counts: DataFrame, k: int) -> DataFrame:
     """
     if k <= 0:
         return counts.select("word", "cnt").limit(0)
+    # The scores are read twice (levels, then the semi join): materialise once.
+    counts = cut_lineage(counts.select("word", "cnt"))
     levels = counts.select("cnt").distinct().orderBy(F.col("cnt").desc()).limit(int(k))
     return counts.join(broadcast_if_small(levels, max(int(k), 1)), "cnt", "left_semi").select("word", "cnt")
 

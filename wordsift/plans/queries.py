@@ -21,7 +21,6 @@ from wordsift.operators import ranking as rank_ops
 from wordsift.operators import runs as run_ops
 from wordsift.operators.classifier import classify_files
 from wordsift.operators.tokenize import filter_min_length as min_length_filter
-from wordsift.operators.tokenize import tokenize
 from wordsift.plans import pipelines as P
 from wordsift.plans import runs_history
 from wordsift.plans.jobs import count_words, rank_common_words
@@ -247,7 +246,8 @@ def common_words_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     corpus_a < corpus_b, so each word meets only the corpora that hold it:
     at most C(C-1)/2 rows per word for C corpora in the catalogue.
     """
-    counts = profile_ops.count_by_corpus(P.kept_corpus_tokens(_t(spark, folder)))
+    # The table is joined to itself: materialise it once.
+    counts = cut_lineage(profile_ops.count_by_corpus(P.kept_corpus_tokens(_t(spark, folder))))
     a = counts.select(F.col("corpus").alias("corpus_a"), "word", F.col("cnt").alias("cnt_a"))
     b = counts.select(F.col("corpus").alias("corpus_b"), "word", F.col("cnt").alias("cnt_b"))
     pairs = a.join(b, "word").where(F.col("corpus_a") < F.col("corpus_b"))
@@ -341,9 +341,7 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Files, lines, blank lines, tokens, distinct words and long tokens per corpus."""
     t = _t(spark, folder)
     lines = corpus_lines(t.text_lines, t.corpus_files, None, ["text"])
-    tokens = tokenize(lines, WHITESPACE_VT, keep=["corpus", "line_id"], with_pos=False)
-    files = corpus_file_map(t.corpus_files)
-    return profile_ops.corpus_profile(lines, tokens, files)
+    return profile_ops.corpus_profile(lines, corpus_file_map(t.corpus_files))
 
 
 def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
