@@ -124,3 +124,18 @@ def test_numbered_lines_follow_file_and_line_order(spark, scratch):
     rows = read_numbered_lines(spark, f"{scratch}/parts").orderBy("pos").collect()
     assert [r["text"] for r in rows] == [f"{i}-{j}" for i in range(4) for j in range(50)]
     assert [r["pos"] for r in rows] == list(range(1, 201))
+
+
+def test_grading_result_files(spark, scratch):
+    from wordsift.operators.compare import diff_results_exact, grade_result_files, result_lines_from_files
+
+    # Made-up ranked results: the expected file uses a tab and four spaces and ends with a blank line.
+    write(f"{scratch}/expected.txt", "17\t    apple\n6\t    course,\n6\t    people\n\n")
+    write(f"{scratch}/same.txt", "17\tapple\n6\tcourse,\n6\tpeople\n")
+    write(f"{scratch}/swapped.txt", "17\tapple\n6\tpeople\n6\tcourse,\n")
+    write(f"{scratch}/short.txt", "17\tapple\n6\tcourse,\n")
+    assert grade_result_files(spark, f"{scratch}/expected.txt", f"{scratch}/same.txt") == 1
+    assert grade_result_files(spark, f"{scratch}/expected.txt", f"{scratch}/swapped.txt") == -1
+    assert grade_result_files(spark, f"{scratch}/expected.txt", f"{scratch}/short.txt") == -4
+    rl = result_lines_from_files(spark, f"{scratch}/same.txt", f"{scratch}/same.txt")
+    assert diff_results_exact(rl).count() == 0

@@ -9,13 +9,14 @@ differing pairs are kept.  A run's verdict is an aggregate over those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.functions.text import WHITESPACE_VT, is_ascii_blank, split_tokens
 from wordsift.operators.numbering import number_rows
 from wordsift.session import broadcast_if_small
 from wordsift.sources.corpus import drop_copies
+from wordsift.sources.text_files import read_numbered_lines
 
 FILE_KEY = ["run_id", "side"]
 LINE_ORDER = ["line_no", "result_line_id"]
@@ -99,3 +100,28 @@ def grade_result_runs(result_lines: DataFrame) -> DataFrame:
         .cast("int")
     )
     return out.select("run_id", n_e.alias("n_expected"), n_a.alias("n_actual"), verdict.alias("verdict"))
+
+
+def result_lines_from_files(spark: SparkSession, expected_path: str, actual_path: str, run_id: int = 0) -> DataFrame:
+    """Two result files as rows of the ``result_lines`` layout, numbered in file order.
+
+    Both files (or folders of part files, read in name order) are numbered
+    with the distributed line numbering; ids are made unique across the two.
+    """
+    def side(path: str, name: str, offset: int) -> DataFrame:
+        lines = read_numbered_lines(spark, path)
+        return lines.select(
+            (F.col("pos") + F.lit(offset)).alias("result_line_id"),
+            F.lit(run_id).cast("bigint").alias("run_id"),
+            F.lit(name).alias("side"),
+            F.col("pos").alias("line_no"),
+            F.col("text").alias("line"),
+        )
+
+    return side(expected_path, "expected", 0).unionByName(side(actual_path, "actual", 1 << 40))
+
+
+def grade_result_files(spark: SparkSession, expected_path: str, actual_path: str) -> int:
+    """Verdict of an actual result file against the expected one: 1 pass, -1 a line differs, -4 line counts differ."""
+    rows = grade_result_runs(result_lines_from_files(spark, expected_path, actual_path)).collect()
+    return rows[0]["verdict"] if rows else 1
