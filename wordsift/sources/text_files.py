@@ -84,3 +84,17 @@ def sink_ranked_words(ranked: DataFrame, out_dir: str) -> None:
 def read_word_count_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw lines of saved count files as ``line``, ready for the count-line parser."""
     return read_text_lines(spark, paths).withColumnRenamed("text", "line")
+
+
+def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over ``partitions`` tasks (default: twice the cluster's cores).
+
+    For sources that cannot be split (a Parquet file with one large row
+    group, a compressed text file): without it one task reads and tokenizes
+    everything.  It costs one round-robin shuffle of the input, so use it only
+    for such inputs; a source made of many files or row groups is already
+    read in parallel, and jobs that remove re-delivered lines shuffle by
+    ``line_id`` before tokenizing anyway.
+    """
+    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n)
