@@ -31,15 +31,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_tokens(text: Column | str, separators: str = WHITESPACE_VT) -> Column:
+def split_tokens(text: Column | str, separators: str = WHITESPACE_VT, trim: bool = True) -> Column:
     """Array of the maximal runs of characters outside ``separators``.
 
-    Leading and trailing separators are trimmed first, so the only empty
-    element left is the single one produced by an empty string; callers drop it
-    after exploding.  NULL text gives a NULL array and so no tokens.
+    With ``trim``, leading and trailing separators are removed first, so the
+    only empty element left is the single one produced by an empty string and
+    positions in the array are token positions.  Without it, a leading or
+    trailing run adds an empty element at that end; callers that drop empty
+    elements and need no positions save the trim.  NULL text gives a NULL
+    array and so no tokens.
     """
-    trimmed = F.trim(_col(text), F.lit(separators))
-    return F.split(trimmed, char_class(separators) + "+")
+    t = F.trim(_col(text), F.lit(separators)) if trim else _col(text)
+    return F.split(t, char_class(separators) + "+")
 
 
 def code_points(word: Column | str) -> Column:

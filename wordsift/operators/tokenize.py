@@ -41,7 +41,8 @@ def tokenize(
     if not separators:
         raise ValueError("the separator set is empty")
     keep = [c for c in df.columns if c != text_col] if keep is None else list(keep)
-    arr = split_tokens(text_col, separators)
+    # Positions need the trim; without them the empty end pieces are just dropped.
+    arr = split_tokens(text_col, separators, trim=with_pos)
     if with_pos:
         out = df.select(*keep, F.posexplode(arr).alias("pos", "word"))
         out = out.withColumn("pos", (F.col("pos") + 1).cast("int"))
