@@ -8,6 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Layouts of the input tables.  Declaring them spares a schema-inference job
+# per read (footers are not opened on the driver) and pins the column types
+# the jobs are written for.
+TABLE_SCHEMAS = {
+    "text_lines": "line_id BIGINT, file_id BIGINT, line_no BIGINT, text STRING, "
+    "written_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ",
+    "corpus_files": "file_id BIGINT, corpus STRING, path STRING, encoding STRING, n_bytes BIGINT, "
+    "modified_at TIMESTAMP_NTZ",
+    "stop_lines": "entry_id BIGINT, list_name STRING, line_no INT, entry STRING",
+    "count_lines": "count_line_id BIGINT, run_id BIGINT, part_file STRING, line STRING, written_at TIMESTAMP_NTZ",
+    "result_lines": "result_line_id BIGINT, run_id BIGINT, side STRING, line_no BIGINT, line STRING",
+    "job_runs": "run_id BIGINT, job STRING, argv ARRAY<STRING>, submitted_at TIMESTAMP_NTZ, "
+    "finished_at TIMESTAMP_NTZ, status STRING, restart_of BIGINT",
+}
+
 
 class Tables:
     """Lazily opened tables of one folder."""
@@ -20,7 +35,11 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table, with its declared layout if it is one of the known tables."""
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     @property
     def text_lines(self) -> DataFrame:

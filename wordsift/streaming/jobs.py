@@ -35,12 +35,11 @@ from wordsift.operators.ranking import count_order, top_k_per_group
 from wordsift.operators.tokenize import keep_words, tokenize
 from wordsift.session import broadcast_if_small
 from wordsift.sources.corpus import corpus_file_map
+from wordsift.sources.tables import TABLE_SCHEMAS
 from wordsift.streaming.tables import ChangelogTable
 
-LINE_SCHEMA = (
-    "line_id BIGINT, file_id BIGINT, line_no BIGINT, text STRING, "
-    "written_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ"
-)
+# Landing files have the layout of the line table.
+LINE_SCHEMA = TABLE_SCHEMAS["text_lines"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
