@@ -139,3 +139,13 @@ def test_grading_result_files(spark, scratch):
     assert grade_result_files(spark, f"{scratch}/expected.txt", f"{scratch}/short.txt") == -4
     rl = result_lines_from_files(spark, f"{scratch}/same.txt", f"{scratch}/same.txt")
     assert diff_results_exact(rl).count() == 0
+
+
+def test_topk_job_utf16_mode(spark, scratch):
+    write(f"{scratch}/a/f.txt", "abc\U0001F600 apple\U0001F600 apple\uff5e")
+    write(f"{scratch}/b/f.txt", "abc\U0001F600 apple\U0001F600 apple\uff5e")
+    write(f"{scratch}/stop.txt", "")
+    run_topk_common_words(spark, f"{scratch}/a", f"{scratch}/b", f"{scratch}/stop.txt", f"{scratch}/o1", 10)
+    assert output_text(f"{scratch}/o1") == "1\tapple\uff5e\n1\tapple\U0001F600\n"
+    run_topk_common_words(spark, f"{scratch}/a", f"{scratch}/b", f"{scratch}/stop.txt", f"{scratch}/o2", 10, utf16=True)
+    assert output_text(f"{scratch}/o2") == "1\tabc\U0001F600\n1\tapple\U0001F600\n1\tapple\uff5e\n"

@@ -92,13 +92,24 @@ def run_word_count_separator(
 
 
 def run_topk_common_words(
-    spark: SparkSession, input_a: str, input_b: str, stopwords_path: str, output_dir: str, k: int | str
+    spark: SparkSession,
+    input_a: str,
+    input_b: str,
+    stopwords_path: str,
+    output_dir: str,
+    k: int | str,
+    utf16: bool = False,
 ) -> DataFrame:
-    """Write the top-k common words of two inputs; returns the ranked rows."""
+    """Write the top-k common words of two inputs; returns the ranked rows.
+
+    With ``utf16`` token length is measured and ties are ordered in UTF-16
+    code units (a character above U+FFFF counts two) instead of code points
+    and UTF-8 bytes.
+    """
     _require_paths(input_a=input_a, input_b=input_b, stopwords=stopwords_path, output=output_dir)
     k = parse_k(k) if isinstance(k, str) else int(k)
     stop = read_stopwords_file(spark, stopwords_path)
-    ranked = rank_common_words(read_tagged_text_lines(spark, input_a, input_b), stop, k)
+    ranked = rank_common_words(read_tagged_text_lines(spark, input_a, input_b), stop, k, utf16=utf16)
     sink_ranked_words(ranked, output_dir)
     return ranked
 
@@ -106,11 +117,14 @@ def run_topk_common_words(
 USAGE = """usage:
   python -m wordsift word_count INPUT OUTPUT
   python -m wordsift word_count_separator INPUT OUTPUT SEPARATORS
-  python -m wordsift topk_common_words INPUT_A INPUT_B STOPWORDS OUTPUT K"""
+  python -m wordsift topk_common_words [--utf16] INPUT_A INPUT_B STOPWORDS OUTPUT K"""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
+    utf16 = "--utf16" in args[1:2]
+    if utf16:
+        args = [args[0], *args[2:]]
     arity = {"word_count": 2, "word_count_separator": 3, "topk_common_words": 5}
     if not args or args[0] not in arity or len(args) - 1 != arity[args[0]]:
         print(USAGE, file=sys.stderr)
@@ -133,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif job == "word_count_separator":
             run_word_count_separator(spark, rest[0], rest[1], rest[2])
         else:
-            run_topk_common_words(spark, *rest)
+            run_topk_common_words(spark, *rest, utf16=utf16)
     except JobArgumentError as e:
         print(f"error: {e}", file=sys.stderr)
         return 2
