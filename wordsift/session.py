@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows we are willing to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", app: str = "wordsift", **conf: str) -> SparkSession:
@@ -84,13 +84,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A bigger side is returned
+    The check runs like ``take``: it reads partitions until it has seen
+    ``max_rows + 1`` rows or run out, and returns at most that many rows of a
+    single literal column (a few MB at most).  A bigger side is returned
     unchanged, so the optimizer falls back to a shuffle join.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = df.select(F.lit(1).alias("_one")).offset(max_rows).isEmpty()
+    return F.broadcast(df) if small else df
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
