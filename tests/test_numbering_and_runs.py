@@ -67,6 +67,7 @@ def test_restart_chains_against_a_walk(spark):
 
 
 def test_argument_rules_and_conflicts(spark):
+    # Made-up job runs: paths, statuses and arguments are invented for the test.
     rows = [
         (1, "word_count", ["/in", "/out/a"], _t(1), _t(2), "SUCCEEDED", None),
         (2, "word_count", ["/in"], _t(2), None, None, None),
@@ -101,6 +102,7 @@ def _result_lines(spark, files):
 
 
 def test_result_comparisons(spark):
+    # Made-up expected and actual result files of three runs.
     files = {
         (1, "expected"): ["17\t    apple", "6\t    course,", ""],
         (1, "actual"): ["17\tapple", "6\tcourse,"],
