@@ -102,7 +102,7 @@ def _result_lines(spark, files):
 
 
 def test_result_comparisons(spark):
-    # Made-up expected and actual result files of three runs.
+    # Made-up expected and actual result files of four runs.
     files = {
         (1, "expected"): ["17\t    apple", "6\t    course,", ""],
         (1, "actual"): ["17\tapple", "6\tcourse,"],
