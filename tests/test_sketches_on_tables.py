@@ -46,6 +46,9 @@ def test_percentile_ranks(spark, folder):
     for corpus, row in got.items():
         values = sorted(r["cnt"] for r in counts if r["corpus"] == corpus)
         n = len(values)
+        if n == 0:
+            assert row["p50"] is None and row["p90"] is None and row["p99"] is None
+            continue
         for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             v = row[name]
             lo = sum(1 for x in values if x < v)

@@ -112,11 +112,15 @@ def hapax_per_corpus(tokens: DataFrame, corpora: DataFrame) -> DataFrame:
     )
 
 
-def corpus_profile(lines: DataFrame, files: DataFrame, separators: str = WHITESPACE_VT) -> DataFrame:
+def corpus_profile(
+    lines: DataFrame, files: DataFrame, corpora: DataFrame, separators: str = WHITESPACE_VT
+) -> DataFrame:
     """Per corpus: files, lines, blank lines, tokens, distinct words and long tokens.
 
     ``lines`` are the distinct lines of all corpora (``corpus, text``),
-    ``files`` the visible files (``corpus, file_id``), lines or not.  One
+    ``files`` the visible files (``corpus, file_id``), lines or not, and
+    ``corpora`` every corpus name, so that a corpus whose files are all
+    hidden still gets a row of zeros.  One
     pass: ``posexplode_outer`` keeps a line without tokens as one row with a
     NULL word, so a first aggregate by (corpus, word) carries the line counts
     along with the token counts, and a second, tiny one by corpus finishes.
@@ -137,7 +141,7 @@ def corpus_profile(lines: DataFrame, files: DataFrame, separators: str = WHITESP
         F.sum("_l").alias("n_long"),
     )
     n_files = files.groupBy("corpus").agg(F.count("*").alias("n_files"))
-    out = n_files.join(stats, "corpus", "left")
+    out = corpora.select("corpus").join(n_files, "corpus", "left").join(stats, "corpus", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

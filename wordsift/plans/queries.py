@@ -341,7 +341,7 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Files, lines, blank lines, tokens, distinct words and long tokens per corpus."""
     t = _t(spark, folder)
     lines = corpus_lines(t.text_lines, t.corpus_files, None, ["text"])
-    return profile_ops.corpus_profile(lines, corpus_file_map(t.corpus_files))
+    return profile_ops.corpus_profile(lines, corpus_file_map(t.corpus_files), P.corpus_names(t))
 
 
 def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,8 +405,11 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_count_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of per-word counts per corpus."""
-    counts = profile_ops.count_by_corpus(P.corpus_tokens(_t(spark, folder)))
-    return approx_ops.approx_count_percentiles(counts)
+    t = _t(spark, folder)
+    counts = profile_ops.count_by_corpus(P.corpus_tokens(t))
+    pct = approx_ops.approx_count_percentiles(counts)
+    # A corpus without tokens has no frequencies: its percentiles are NULL.
+    return P.corpus_names(t).join(pct, "corpus", "left").select("corpus", "p50", "p90", "p99")
 
 
 # ---------------------------------------------------------------- saved counts and runs

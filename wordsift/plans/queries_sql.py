@@ -208,8 +208,8 @@ STOP_LIST_COVERAGE = (
     "CASE WHEN coalesce(n_tokens, 0) > 0 THEN n_stop / n_tokens END AS share FROM names LEFT JOIN a USING (corpus)"
 )
 CORPUS_PROFILE = (
-    f"WITH {_CORPUS_CHAIN}, "
-    "fc AS (SELECT corpus, count(*) AS n_files FROM files GROUP BY corpus), "
+    f"WITH {_CORPUS_CHAIN}, names AS (SELECT DISTINCT corpus FROM corpus_files WHERE corpus IS NOT NULL), "
+    "fc AS (SELECT n.corpus, count(f.file_id) AS n_files FROM names n LEFT JOIN files f USING (corpus) GROUP BY n.corpus), "
     "lt AS (SELECT l.corpus, l.line_id, count(t.word) AS nt, count(t.word) FILTER (WHERE length(t.word) >= 5) AS nl "
     "FROM clines l LEFT JOIN ctokens t USING (line_id) GROUP BY ALL), "
     "ls AS (SELECT corpus, count(*) AS n_lines, count(*) FILTER (WHERE nt = 0) AS n_blank, sum(nt) AS n_tokens, "
