@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # else each state partition reserves 4 MB of disk, however small its state
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
