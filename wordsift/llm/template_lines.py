@@ -20,7 +20,9 @@ DEPTH = 3
 
 def generalised(line: Column) -> Column:
     """The line in lower case with each token that holds a digit or an at-sign as ``*`` and single spaces."""
-    masked = F.regexp_replace(F.lower(line), r"[^\s0-9@]*[0-9@]\S*", "*")
+    # most lines hold nothing to mask: one look for it is far cheaper than a replacement
+    lower = F.lower(line)
+    masked = F.when(lower.rlike("[0-9@]"), F.regexp_replace(lower, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", "*")).otherwise(lower)
     return F.trim(F.regexp_replace(masked, r"\s{2,}|[\t\r\f\x0B]", " "))
 
 
@@ -33,7 +35,7 @@ def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
-    tokens = F.length("text") - F.length(F.translate("text", " ", "")) + 1
+    tokens = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
     leading = F.substring_index("text", " ", DEPTH)
     return lines.where(tokens >= min_tokens).select(
         "doc_id", "line", F.xxhash64(tokens, leading).alias("leaf"), F.xxhash64("text", F.lit(1)).alias("template")
