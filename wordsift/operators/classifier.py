@@ -30,9 +30,6 @@ from wordsift.operators.tokenize import tokenize
 from wordsift.session import attach_totals, broadcast_if_small, cut_lineage
 from wordsift.sources.corpus import dedupe_lines
 
-# Largest number of corpora (classes) the model accepts; each file is scored against all of them.
-MAX_CLASSES = 1000
-
 
 def file_word_counts(lines: DataFrame) -> DataFrame:
     """``file_id, word, n`` over the distinct lines."""
@@ -71,16 +68,13 @@ def classify_files(lines: DataFrame, files: DataFrame, alpha: float = 1.0) -> Da
         .groupBy(F.col("label").alias("c"))
         .agg(F.sum("n_f").alias("n_c"), F.count("*").alias("d_c"))
     )
-    n_classes = classes.limit(MAX_CLASSES + 1).count()
-    if n_classes > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} corpora to tell apart")
     vocab = labelled.select("word").distinct().agg(F.count("*").alias("v"))
     n_docs = per_file.where(F.col("label").isNotNull()).agg(F.count("*").alias("d"))
 
     # Baseline per (file, class): prior and the smoothing mass of every token.
-    # Every file meets every class; the class table is bounded and broadcast.
+    # Every file meets every class; the class table has one row per corpus.
     key = "_class_key"
-    base = per_file.withColumn(key, F.lit(0)).join(F.broadcast(classes.withColumn(key, F.lit(0))), key).drop(key)
+    base = per_file.withColumn(key, F.lit(0)).join(broadcast_if_small(classes.withColumn(key, F.lit(0))), key).drop(key)
     base = attach_totals(attach_totals(base, vocab), n_docs)
     own = F.col("label") == F.col("c")
     n_c = F.when(own, F.col("n_c") - F.col("n_f")).otherwise(F.col("n_c"))

@@ -25,11 +25,11 @@ TABLE_COLUMNS = ["input_path", "word", "cnt", "run_id", "submitted_at"]
 
 
 def successful_word_count_runs(job_runs: DataFrame) -> DataFrame:
-    """``run_id, input_path, submitted_at`` of word-count runs that succeeded."""
+    """``run_id, input_path, submitted_at`` of word-count runs that succeeded and name an input."""
     r = drop_copies(job_runs, "run_id").where(
-        (F.col("job") == "word_count") & (F.upper(F.col("status")) == "SUCCEEDED")
+        (F.col("job") == "word_count") & (F.upper(F.col("status")) == "SUCCEEDED") & (F.size("argv") > 0)
     )
-    return r.select("run_id", F.element_at("argv", 1).alias("input_path"), "submitted_at")
+    return r.select("run_id", F.get("argv", F.lit(0)).alias("input_path"), "submitted_at")
 
 
 def run_word_counts(count_lines: DataFrame, runs: DataFrame) -> DataFrame:

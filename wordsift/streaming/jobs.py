@@ -114,7 +114,11 @@ def start_word_count(
 
 def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords: DataFrame | None = None,
                     min_len: int | None = None) -> DataFrame:
-    """Streaming ``window_start, word, cnt`` per hour of writing time, late lines dropped.
+    """Streaming ``arrived_hour, window_start, word, cnt``: counts per hour of writing, late lines dropped.
+
+    Progress follows the arrival times, so a line dated in the future cannot make
+    on-time lines count as late.  An hour of writing is spread over the hours in
+    which its lines arrived; ``HourlyTable`` adds them up.
 
     With ``stopwords`` (and ``min_len``), only long non-stop words are counted.
     """
@@ -122,15 +126,27 @@ def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords:
     on_time = observed.where(~lateness(max_delay_seconds))
     delay = f"{max_delay_seconds} seconds"
     distinct = (
-        on_time.select("line_id", "text", ntz_to_instant("written_at").alias("event_time"))
-        .withWatermark("event_time", delay)
+        on_time.select("line_id", "text", F.date_trunc("hour", "written_at").cast("timestamp_ntz").alias("window_start"),
+                       ntz_to_instant("arrived_at").alias("arrival"))
+        .withWatermark("arrival", delay)
         .dropDuplicatesWithinWatermark(["line_id"])
     )
-    tokens = tokenize(distinct, WHITESPACE_VT, keep=["event_time"], with_pos=False)
+    tokens = tokenize(distinct, WHITESPACE_VT, keep=["arrival", "window_start"], with_pos=False)
     if stopwords is not None:
         tokens = keep_words(tokens, stopwords, min_len or 1)
-    counts = tokens.groupBy(F.window("event_time", "1 hour").alias("w"), "word").agg(F.count("*").alias("cnt"))
-    return counts.select(instant_to_ntz(F.col("w.start")).alias("window_start"), "word", "cnt")
+    counts = tokens.groupBy(F.window("arrival", "1 hour").alias("w"), "window_start", "word").agg(F.count("*").alias("cnt"))
+    return counts.select(instant_to_ntz(F.col("w.start")).alias("arrived_hour"), "window_start", "word", "cnt")
+
+
+class HourlyTable(ChangelogTable):
+    """Counts per hour of arrival and of writing, read as totals per hour of writing."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["arrived_hour", "window_start", "word"])
+
+    def current(self) -> DataFrame | None:
+        rows = super().current()
+        return None if rows is None else rows.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def start_windowed_word_count(
@@ -141,7 +157,7 @@ def start_windowed_word_count(
     """Hourly word counts of a line stream, kept in a table keyed by (window_start, word)."""
     use_rocksdb_state(spark)
     lines = read_line_stream(spark, landing, max_files_per_trigger)
-    table = ChangelogTable(spark, table_dir, ["window_start", "word"])
+    table = HourlyTable(spark, table_dir)
     counts = windowed_counts(lines, max_delay_seconds, stopwords, min_len)
     return _start(counts, table, checkpoint, "windowed_word_count", available_now)
 
