@@ -12,6 +12,7 @@ from wordsift.plans.jobs import (
     parse_k,
     run_topk_common_words,
     run_word_count,
+    run_word_count_pattern,
     run_word_count_separator,
 )
 from wordsift.sources.stoplists import read_stopword_line_files, read_stopwords_file
@@ -47,25 +48,27 @@ def test_word_count_refuses_existing_output(spark, scratch):
 
 
 def test_separator_job_splits_on_literal_characters(spark, scratch):
-    text = (
-        "Hello World Bye World\n"
-        "separator.test1 separator,test2\n"
-        "   separator:test3\n"
-        "\n"
-        "separatorRegex1 separatorRegex2 separator\n"
-        "      \n"
-    )
-    write(f"{scratch}/in/f1.txt", text)
+    write(f"{scratch}/in/orders.txt", "milk:2,bread:1\n\n  milk.bread, eggs\n      \neggs:12 milk-shake\n")
     counts = run_word_count_separator(spark, f"{scratch}/in", f"{scratch}/out", " \n.,:")
     got = {r["word"]: r["cnt"] for r in counts.collect()}
-    assert got == {
-        "Hello": 1, "World": 2, "Bye": 1, "separator": 4, "test1": 1, "test2": 1, "test3": 1,
-        "separatorRegex1": 1, "separatorRegex2": 1,
-    }
+    assert got == {"milk": 2, "bread": 2, "eggs": 2, "2": 1, "1": 1, "12": 1, "milk-shake": 1}
     lines = output_text(f"{scratch}/out").splitlines()
     assert lines == sorted(lines, key=lambda s: s.encode())
 
 
+def test_pattern_job_splits_on_matches(spark, scratch):
+    write(f"{scratch}/in/log.txt", "up--down-up\n-left---up")
+    run_word_count_pattern(spark, f"{scratch}/in", f"{scratch}/out", "-{2,}|^-")
+    assert output_text(f"{scratch}/out") == "down-up\t1\nleft\t1\nup\t2\n"
+
+
+def test_several_inputs_are_counted_together(spark, scratch):
+    write(f"{scratch}/a/f.txt", "x y")
+    write(f"{scratch}/b/f.txt", "y z")
+    run_word_count(spark, [f"{scratch}/a", f"{scratch}/b"], f"{scratch}/out")
+    assert output_text(f"{scratch}/out") == "x\t1\ny\t2\nz\t1\n"
+
+
 def test_separator_job_rejects_empty_set_before_reading(spark, scratch):
     with pytest.raises(JobArgumentError):
         run_word_count_separator(spark, f"{scratch}/does-not-exist", f"{scratch}/out", "")

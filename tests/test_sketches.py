@@ -52,3 +52,11 @@ def test_percentiles_rank_error(spark):
 def test_heavy_hitters_with_no_tokens(spark):
     df = spark.createDataFrame([], "word string")
     assert approx_top_words(df.where(F.lit(False))).collect() == []
+
+
+def test_heavy_hitters_among_more_words_than_a_sketch_holds(spark):
+    # 300,000 rare made-up words beside three frequent ones.
+    word = F.when(F.col("id") % 10 == 0, F.concat(F.lit("hot"), F.col("id") / 10 % 3)).otherwise(F.col("id").cast("string"))
+    got = {r["word"]: r["cnt_est"] for r in approx_top_words(spark.range(0, 330_000, 1, 7).select(word.alias("word"))).collect()}
+    assert sorted(got) == ["hot0.0", "hot1.0", "hot2.0"]
+    assert all(abs(n - 11_000) <= 0.00025 * 330_000 for n in got.values())

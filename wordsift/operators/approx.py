@@ -4,10 +4,9 @@
   its nominal size the sketch keeps every hash and is exact; above it the
   relative standard error is ``1 / sqrt(2**lg_nom_entries)``.  Hashing is
   seeded, so the estimate is the same on every run.
-* Heavy hitters use mergeable Misra-Gries summaries: each task folds its
-  Arrow batches into at most ``k`` counters, the summaries are summed with
-  one small shuffle and reduced once more.  Every estimate is a lower bound
-  within ``N / (k + 1)`` of the true count.
+* Heavy hitters use Spark's mergeable frequent-items sketches: partitions are
+  summarised in a few dozen groups, then merged, so no task holds more than one
+  sketch at a time and no word is shuffled.
 * Percentiles use Spark's ``percentile_approx`` (Greenwald-Khanna summaries,
   merged map-side) over exact per-word counts.
 """
@@ -15,20 +14,10 @@
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.session import attach_totals, cut_lineage
-
-# The per-task summary functions below run in Python workers, which need not
-# have this package installed; ship them by value with each task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_words(tokens: DataFrame, by: str = "corpus", lg_nom_entries: int = 14) -> DataFrame:
     """``by, n_words_est``: estimated distinct words per group (exact below 2**lg_nom_entries)."""
@@ -36,37 +25,6 @@ def approx_distinct_words(tokens: DataFrame, by: str = "corpus", lg_nom_entries:
     return sketch.select(by, F.theta_sketch_estimate("_s").cast("bigint").alias("n_words_est"))
 
 
-def _reduce_counters(counters: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter, keep positive ones."""
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    reduced = counters - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries_partition(k: int):
-    """A ``mapInPandas`` function folding a task's words into at most ``k`` counters.
-
-    Emits the counters, plus one row with a NULL word carrying the number of
-    tokens the task saw.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            words = pdf["word"]
-            n += len(words)
-            counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
-            counters = _reduce_counters(counters, k)
-        out = pd.DataFrame({"word": counters.index.astype(object), "cnt": counters.values.astype("int64")})
-        total = pd.DataFrame({"word": [None], "cnt": [n]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def approx_top_words(tokens: DataFrame, support: float = 0.001, exclude_below: float = 0.0005) -> DataFrame:
     """Heavy hitters ``word, cnt_est``.
 
@@ -78,22 +36,17 @@ def approx_top_words(tokens: DataFrame, support: float = 0.001, exclude_below: f
     if not 0 < exclude_below < support:
         raise ValueError("need 0 < exclude_below < support")
     eps = (support - exclude_below) / 2
-    k = math.ceil(1 / eps) - 1  # error <= N / (k + 1) <= eps * N
-    partial = tokens.select("word").mapInPandas(misra_gries_partition(k), "word string, cnt bigint")
-    # The merged summary (at most k rows per task) is materialised once so the
-    # Python pass runs once for the three reads below.
-    merged = cut_lineage(partial.groupBy("word").agg(F.sum("cnt").alias("cnt")))
-    n_total = merged.where(F.col("word").isNull()).select(F.col("cnt").alias("_n"))
-    counters = merged.where(F.col("word").isNotNull())
-    top = counters.orderBy(F.col("cnt").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count("*") > k, F.min("cnt")).otherwise(F.lit(0)).alias("_cut"))
-    n_total = n_total.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
-    est = attach_totals(attach_totals(counters, cut), n_total).select(
-        "word", (F.col("cnt") - F.col("_cut")).alias("cnt_est"), "_n"
+    tracked = math.ceil(3.5 / eps)  # a sketch of so many items errs by at most eps * N
+    most = math.ceil(1 / exclude_below)  # no more words can be that frequent
+    partial = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("_group")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("_sketch"), F.count("word").alias("_n")
     )
-    return est.where(F.col("cnt_est") >= F.lit(support - eps) * F.col("_n")).select(
-        "word", F.col("cnt_est").cast("bigint").alias("cnt_est")
+    # The constant key gives no row, instead of an error, where there are no tokens.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch), {most})").alias("_top"), F.sum("_n").alias("_n")
     )
+    found = merged.select("_n", F.inline("_top").alias("word", "cnt_est"))
+    return found.where(F.col("word").isNotNull() & (F.col("cnt_est") >= F.lit(support - eps) * F.col("_n"))).select("word", "cnt_est")
 
 
 def approx_count_percentiles(

@@ -3,7 +3,7 @@
 Result files arrive as rows ``(run_id, side, line_no, result_line_id, line)``
 with ``side`` either ``expected`` or ``actual``.  Lines are numbered per file
 with the distributed numbering (no single-task window even for a huge file),
-the two sides are paired with a full outer join on ``(run_id, pos)``, and the
+the two sides are paired by one grouping on ``(run_id, pos)``, and the
 differing pairs are kept.  A run's verdict is an aggregate over those rows.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.text import WHITESPACE_VT, is_ascii_blank, split_tokens
 from wordsift.operators.numbering import number_rows
-from wordsift.session import broadcast_if_small
+from wordsift.session import broadcast_if_small, cut_lineage
 from wordsift.sources.corpus import drop_copies
 from wordsift.sources.text_files import read_numbered_lines
 
@@ -28,13 +28,15 @@ def _distinct_lines(result_lines: DataFrame) -> DataFrame:
 
 
 def _pair(numbered: DataFrame, extra: list[str]) -> DataFrame:
-    cols = ["run_id", "pos", "line", *extra]
-    exp = numbered.where(F.col("side") == "expected").select(*cols)
-    act = numbered.where(F.col("side") == "actual").select(*cols)
-    for c in ["line", *extra]:
-        exp = exp.withColumnRenamed(c, f"e_{c}")
-        act = act.withColumnRenamed(c, f"a_{c}")
-    return exp.join(act, ["run_id", "pos"], "full_outer")
+    """Per run and position both sides' columns, ``e_`` expected and ``a_`` actual, null where a side has no line."""
+    cols = ["line", *extra]
+
+    def of(side: str):
+        return F.max(F.when(F.col("side") == side, F.struct(*cols)))
+
+    sides = numbered.where(F.col("side").isin("expected", "actual"))
+    pairs = sides.groupBy("run_id", "pos").agg(of("expected").alias("e"), of("actual").alias("a"))
+    return pairs.select("run_id", "pos", *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ea" for c in cols])
 
 
 def nonblank_numbered(result_lines: DataFrame) -> DataFrame:
@@ -58,14 +60,9 @@ def diff_results_fields(result_lines: DataFrame) -> DataFrame:
 
 def diff_results_exact(result_lines: DataFrame) -> DataFrame:
     """Pairs whose texts differ exactly, ignoring only empty lines at the end of a file."""
-    lines = _distinct_lines(result_lines)
-    nonempty = lines.where(F.col("line").isNotNull() & (F.col("line") != ""))
-    last = nonempty.groupBy(*FILE_KEY).agg(F.max(F.struct(*LINE_ORDER)).alias("_last"))
-    body = lines.join(broadcast_if_small(last), FILE_KEY).where(
-        F.struct(*LINE_ORDER) <= F.col("_last")
-    )
-    numbered = number_rows(body.drop("_last"), [F.col(c) for c in LINE_ORDER], FILE_KEY)
-    paired = _pair(numbered, [])
+    numbered = number_rows(_distinct_lines(result_lines), [F.col(c) for c in LINE_ORDER], FILE_KEY)
+    last = cut_lineage(numbered.where("line != ''").groupBy(*FILE_KEY).agg(F.max("pos").alias("_last")))
+    paired = _pair(numbered.join(broadcast_if_small(last), FILE_KEY).where("pos <= _last"), [])
     differs = (
         F.col("e_line").isNull()
         | F.col("a_line").isNull()
@@ -78,19 +75,14 @@ def diff_results_exact(result_lines: DataFrame) -> DataFrame:
 
 def grade_result_runs(result_lines: DataFrame) -> DataFrame:
     """Per run: kept line counts and a verdict, -4 (line counts differ), -1 (a pair differs) or 1."""
-    numbered = nonblank_numbered(result_lines)
-    runs = _distinct_lines(result_lines).select("run_id").distinct()
-    sizes = numbered.groupBy("run_id").agg(
-        F.count_if(F.col("side") == "expected").alias("n_expected"),
-        F.count_if(F.col("side") == "actual").alias("n_actual"),
-    )
-    paired = _pair(numbered, ["fields"])
-    bad = (
-        paired.where(~F.col("e_fields").eqNullSafe(F.col("a_fields")))
-        .groupBy("run_id")
-        .agg(F.count("*").alias("_n_bad"))
+    # Runs with nothing but blank lines get a verdict too; listing them reads one column.
+    runs = result_lines.select("run_id").distinct()
+    found = _pair(nonblank_numbered(result_lines), ["fields"]).groupBy("run_id").agg(
+        F.count("e_line").alias("n_expected"),
+        F.count("a_line").alias("n_actual"),
+        F.count_if(~F.col("e_fields").eqNullSafe(F.col("a_fields"))).alias("_n_bad"),
     )
-    out = runs.join(sizes, "run_id", "left").join(bad, "run_id", "left")
+    out = runs.join(found, "run_id", "left")
     n_e = F.coalesce("n_expected", F.lit(0)).cast("bigint")
     n_a = F.coalesce("n_actual", F.lit(0)).cast("bigint")
     verdict = (

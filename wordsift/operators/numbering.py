@@ -50,6 +50,6 @@ def number_rows(
     offsets = per_task.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
         "_part", *group_cols, "_off", "_first"
     )
-    numbered = local.join(broadcast_if_small(offsets), ["_part", *group_cols])
+    numbered = local.join(broadcast_if_small(cut_lineage(offsets)), ["_part", *group_cols])
     pos = (F.col("_off") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
     return numbered.withColumn(pos_col, pos).drop("_part", "_mid", "_off", "_first", "_n")

@@ -37,7 +37,9 @@ def tfidf_top_terms(kept_tokens: DataFrame, k: int = 5) -> DataFrame:
     # tf feeds three aggregates; materialising it once keeps the tokens from
     # being scanned, de-duplicated and split three times.
     tf = cut_lineage(kept_tokens.groupBy("file_id", "word").agg(F.count("*").alias("tf")))
-    df = tf.groupBy("word").agg(F.count("*").alias("df"))
+    # Materialised and then joined by its own shuffle, so that adaptive execution
+    # can split the rows of a word found in most files.
+    df = broadcast_if_small(cut_lineage(tf.groupBy("word").agg(F.count("*").alias("df"))))
     n_files = tf.select("file_id").distinct().agg(F.count("*").alias("n"))
     scored = attach_totals(tf.join(df, "word"), n_files).select(
         "file_id", "word", (F.col("tf") * F.log(F.col("n") / F.col("df"))).alias("score")

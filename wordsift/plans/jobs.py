@@ -1,9 +1,11 @@
 """End-to-end jobs over text files, as run with ``spark-submit`` or ``python -m wordsift``.
 
-* ``word_count INPUT OUTPUT`` -- every whitespace-separated token counted,
-  written as ``word<TAB>count`` lines sorted by word.
+* ``word_count INPUT... OUTPUT`` -- every whitespace-separated token of all
+  inputs counted, written as ``word<TAB>count`` lines sorted by word.
 * ``word_count_separator INPUT OUTPUT SEPARATORS`` -- the same with tokens
   split on any character of a literal separator set.
+* ``word_count_pattern INPUT OUTPUT PATTERN`` -- the same with tokens split by
+  a regular expression in Java's syntax.
 * ``topk_common_words INPUT_A INPUT_B STOPWORDS OUTPUT K`` -- the k words
   the two inputs share most, scored by the smaller count after dropping
   tokens shorter than five characters and stop words, written as one file of
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordsift.functions.text import WHITESPACE, WHITESPACE_VT
 from wordsift.operators.counting import common_words, count_by_source, word_count
 from wordsift.operators.ranking import top_k_words
-from wordsift.operators.tokenize import keep_words, tokenize
+from wordsift.operators.tokenize import keep_words, tokenize, tokenize_pattern
 from wordsift.sources.stoplists import read_stopwords_file
 from wordsift.sources.text_files import (
     read_tagged_text_lines,
@@ -91,6 +93,16 @@ def run_word_count_separator(
     return counts
 
 
+def run_word_count_pattern(spark: SparkSession, input_path: str, output_dir: str, pattern: str) -> DataFrame:
+    """Word count with tokens split wherever the regular expression ``pattern`` matches."""
+    _require_paths(input=input_path, output=output_dir)
+    if not pattern:
+        raise JobArgumentError("the separator pattern is empty")
+    counts = word_count(tokenize_pattern(read_text_lines(spark, input_path), pattern, keep=[], with_pos=False))
+    sink_word_counts(counts, output_dir, sort=True)
+    return counts
+
+
 def run_topk_common_words(
     spark: SparkSession,
     input_a: str,
@@ -115,8 +127,9 @@ def run_topk_common_words(
 
 
 USAGE = """usage:
-  python -m wordsift word_count INPUT OUTPUT
+  python -m wordsift word_count INPUT... OUTPUT
   python -m wordsift word_count_separator INPUT OUTPUT SEPARATORS
+  python -m wordsift word_count_pattern INPUT OUTPUT PATTERN
   python -m wordsift topk_common_words [--utf16] INPUT_A INPUT_B STOPWORDS OUTPUT K"""
 
 
@@ -125,8 +138,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     utf16 = "--utf16" in args[1:2]
     if utf16:
         args = [args[0], *args[2:]]
-    arity = {"word_count": 2, "word_count_separator": 3, "topk_common_words": 5}
-    if not args or args[0] not in arity or len(args) - 1 != arity[args[0]]:
+    arity = {"word_count": 2, "word_count_separator": 3, "word_count_pattern": 3, "topk_common_words": 5}
+    given = min(len(args) - 1, 2) if args[:1] == ["word_count"] else len(args) - 1
+    if not args or given != arity.get(args[0]):
         print(USAGE, file=sys.stderr)
         return 2
     job, rest = args[0], args[1:]
@@ -135,6 +149,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             parse_k(rest[4])
         elif job == "word_count_separator" and not rest[2]:
             raise JobArgumentError("the separator set is empty")
+        elif job == "word_count_pattern" and not rest[2]:
+            raise JobArgumentError("the separator pattern is empty")
     except JobArgumentError as e:
         print(f"error: {e}", file=sys.stderr)
         return 2
@@ -143,9 +159,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(app=f"wordsift-{job}")
     try:
         if job == "word_count":
-            run_word_count(spark, rest[0], rest[1])
+            run_word_count(spark, rest[:-1], rest[-1])
         elif job == "word_count_separator":
             run_word_count_separator(spark, rest[0], rest[1], rest[2])
+        elif job == "word_count_pattern":
+            run_word_count_pattern(spark, rest[0], rest[1], rest[2])
         else:
             run_topk_common_words(spark, *rest, utf16=utf16)
     except JobArgumentError as e:
@@ -154,7 +172,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except AnalysisException as e:
         if "PATH_ALREADY_EXISTS" not in str(e):
             raise
-        print(f"error: the output folder already exists: {rest[-2] if job == 'topk_common_words' else rest[1]}", file=sys.stderr)
+        output = rest[-1] if job == "word_count" else rest[-2]
+        print(f"error: the output folder already exists: {output}", file=sys.stderr)
         return 1
     finally:
         spark.stop()

@@ -53,18 +53,23 @@ def corpus_tokens(
     separators: str = WHITESPACE_VT,
     keep: Sequence[str] = ("corpus",),
     with_pos: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
-    """Tokens of the distinct lines of the named corpora (all if None), with ``corpus``."""
+    """Tokens of the named corpora (all if None), with ``corpus``; re-delivered lines count once unless ``copies``."""
     line_cols = [c for c in keep if c not in ("corpus",)]
-    lines = corpus_lines(t.text_lines, t.corpus_files, corpora, [*line_cols, "text"])
+    lines = corpus_lines(t.text_lines, t.corpus_files, corpora, [*line_cols, "text"], copies)
     return tokenize(lines, separators, keep=list(keep), with_pos=with_pos)
 
 
 def kept_corpus_tokens(
-    t: Tables, corpora: Sequence[str] | None = None, keep: Sequence[str] = ("corpus",), min_len: int = MIN_LEN
+    t: Tables,
+    corpora: Sequence[str] | None = None,
+    keep: Sequence[str] = ("corpus",),
+    min_len: int = MIN_LEN,
+    copies: bool = False,
 ) -> DataFrame:
     """Long, non-stop tokens of the named corpora."""
-    return keep_words(corpus_tokens(t, corpora, keep=keep), stopwords(t), min_len)
+    return keep_words(corpus_tokens(t, corpora, keep=keep, copies=copies), stopwords(t), min_len)
 
 
 def tagged_tokens(

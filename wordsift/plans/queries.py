@@ -312,7 +312,7 @@ def topk_common_words_utf16(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Number of files of each corpus containing each word."""
-    return profile_ops.document_frequency(P.corpus_tokens(_t(spark, folder), keep=["corpus", "file_id"]))
+    return profile_ops.document_frequency(P.corpus_tokens(_t(spark, folder), keep=["corpus", "file_id"], copies=True))
 
 
 def tfidf_top_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +323,7 @@ def tfidf_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct and new words per corpus and month."""
-    return profile_ops.vocabulary_growth(P.corpus_tokens(_t(spark, folder), keep=["corpus", "written_at"]))
+    return profile_ops.vocabulary_growth(P.corpus_tokens(_t(spark, folder), keep=["corpus", "written_at"], copies=True))
 
 
 def word_count_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,20 +357,20 @@ def hapax_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Long non-stop words spread over the most files."""
-    kept = P.kept_corpus_tokens(_t(spark, folder), keep=["file_id"])
+    kept = P.kept_corpus_tokens(_t(spark, folder), keep=["file_id"], copies=True)
     return profile_ops.suggest_stopwords(kept, SUGGEST_K)
 
 
 def stop_list_dead_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Default stop-list words that match no token of any corpus."""
     t = _t(spark, folder)
-    return profile_ops.stop_list_dead_entries(P.corpus_tokens(t), P.stopwords(t))
+    return profile_ops.stop_list_dead_entries(P.corpus_tokens(t, copies=True), P.stopwords(t))
 
 
 def corpus_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Shared kept vocabulary and Jaccard index of every pair of corpora."""
     t = _t(spark, folder)
-    return profile_ops.corpus_vocabulary_overlap(P.kept_corpus_tokens(t), P.corpus_names(t))
+    return profile_ops.corpus_vocabulary_overlap(P.kept_corpus_tokens(t, copies=True), P.corpus_names(t))
 
 
 def orphan_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +392,7 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct words per corpus."""
     t = _t(spark, folder)
-    est = approx_ops.approx_distinct_words(P.corpus_tokens(t))
+    est = approx_ops.approx_distinct_words(P.corpus_tokens(t, copies=True))
     return P.corpus_names(t).join(est, "corpus", "left").select(
         "corpus", F.coalesce("n_words_est", F.lit(0)).cast("bigint").alias("n_words_est")
     )

@@ -55,16 +55,20 @@ def corpus_lines(
     files: DataFrame,
     corpora: Sequence[str] | None = None,
     columns: Sequence[str] = ("line_id", "file_id", "text"),
+    copies: bool = False,
 ) -> DataFrame:
     """Distinct lines of the named corpora, with a ``corpus`` column.
 
     ``columns`` are the ``text_lines`` columns to keep (``line_id`` always
-    is); only those travel through the de-duplicating shuffle.
+    is); only those travel through the de-duplicating shuffle.  With
+    ``copies``, re-delivered lines stay and no text is shuffled: right for
+    whatever only asks which words occur, not how often.
     """
     cols = list(dict.fromkeys(["line_id", *columns]))
     fmap = broadcast_if_small(corpus_file_map(files, corpora))
     joined = lines.select(*dict.fromkeys([*cols, "file_id"])).join(fmap, "file_id")
-    return dedupe_lines(joined.select(*cols, "corpus"))
+    chosen = joined.select(*cols, "corpus")
+    return chosen if copies else dedupe_lines(chosen)
 
 
 def tagged_lines(

@@ -18,6 +18,7 @@ from wordsift.functions.text import (
     is_signed_decimal,
     split_count_line,
 )
+from wordsift.session import cut_lineage
 from wordsift.sources.corpus import drop_copies
 
 
@@ -115,11 +116,11 @@ def split_count_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Write invalid lines to a quarantine table and valid ones as a parsed count table.
 
-    Both outputs come from the same deterministic parse, so every line lands
-    in exactly one of them; existing folders are refused.  Returns both
+    Both outputs come from one parse, so every line lands in exactly one of
+    them; existing folders are refused.  Returns both
     tables as read back.
     """
-    d = parse_count_lines(with_count_line_reason(dedupe_count_lines(count_lines)))
+    d = cut_lineage(parse_count_lines(with_count_line_reason(dedupe_count_lines(count_lines))))
     d.where(F.col("reason").isNotNull()).select("count_line_id", "run_id", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine_dir)

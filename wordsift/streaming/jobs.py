@@ -14,25 +14,23 @@ folder; Spark's file source picks up new files in arrival order.  Every job
 
 Lateness (windowed jobs): a line is late when it has no writing time or
 arrived more than the allowed delay after it was written.  Late lines are
-dropped and counted (observed metric ``late_lines``); the watermark on the
-writing time, with the same delay, bounds window and deduplication state.
-When files arrive in arrival order, an on-time line is never behind the
-watermark, so the watermark drops nothing beyond the lateness rule.
+dropped from the counts, and their number is kept with the table.  The
+watermark follows the arrival times and bounds window and deduplication state.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordsift.functions.text import WHITESPACE_VT
+from wordsift.functions.text import WHITESPACE_VT, code_points, split_tokens
 from wordsift.functions.time import instant_to_ntz, ntz_to_instant
 from wordsift.operators.counting import common_words
 from wordsift.operators.ranking import count_order, top_k_per_group
-from wordsift.operators.tokenize import keep_words, tokenize
+from wordsift.operators.tokenize import keep_words, remove_stopwords, tokenize
 from wordsift.session import broadcast_if_small
 from wordsift.sources.corpus import corpus_file_map
 from wordsift.sources.tables import TABLE_SCHEMAS
@@ -114,7 +112,9 @@ def start_word_count(
 
 def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords: DataFrame | None = None,
                     min_len: int | None = None) -> DataFrame:
-    """Streaming ``arrived_hour, window_start, word, cnt``: counts per hour of writing, late lines dropped.
+    """Streaming ``arrived_hour, window_start, word, cnt``: counts per hour of writing, without late lines.
+
+    Late lines are counted in rows whose ``window_start`` and ``word`` are null.
 
     Progress follows the arrival times, so a line dated in the future cannot make
     on-time lines count as late.  An hour of writing is spread over the hours in
@@ -122,18 +122,20 @@ def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords:
 
     With ``stopwords`` (and ``min_len``), only long non-stop words are counted.
     """
-    observed = lines.observe("late_lines", F.count_if(lateness(max_delay_seconds)).alias("late_lines"))
-    on_time = observed.where(~lateness(max_delay_seconds))
     delay = f"{max_delay_seconds} seconds"
     distinct = (
-        on_time.select("line_id", "text", F.date_trunc("hour", "written_at").cast("timestamp_ntz").alias("window_start"),
-                       ntz_to_instant("arrived_at").alias("arrival"))
+        lines.select("line_id", "text", lateness(max_delay_seconds).alias("late"),
+                     F.date_trunc("hour", "written_at").cast("timestamp_ntz").alias("window_start"),
+                     ntz_to_instant("arrived_at").alias("arrival"))
         .withWatermark("arrival", delay)
         .dropDuplicatesWithinWatermark(["line_id"])
     )
-    tokens = tokenize(distinct, WHITESPACE_VT, keep=["arrival", "window_start"], with_pos=False)
+    # A late line becomes one row without a word, so that late lines are counted like words.
+    words = F.when(F.col("late"), F.array(F.lit(None).cast("string"))).otherwise(split_tokens("text", WHITESPACE_VT))
+    tokens = distinct.select("arrival", F.when(~F.col("late"), F.col("window_start")).alias("window_start"), F.explode(words).alias("word"))
+    tokens = tokens.where(F.col("word").isNull() | (code_points("word") >= (min_len or 1)))
     if stopwords is not None:
-        tokens = keep_words(tokens, stopwords, min_len or 1)
+        tokens = remove_stopwords(tokens, stopwords)
     counts = tokens.groupBy(F.window("arrival", "1 hour").alias("w"), "window_start", "word").agg(F.count("*").alias("cnt"))
     return counts.select(instant_to_ntz(F.col("w.start")).alias("arrived_hour"), "window_start", "word", "cnt")
 
@@ -146,7 +148,12 @@ class HourlyTable(ChangelogTable):
 
     def current(self) -> DataFrame | None:
         rows = super().current()
-        return None if rows is None else rows.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
+        return None if rows is None else rows.where("word is not null").groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
+
+    def late_lines(self) -> int:
+        """Late lines dropped since the job first ran, each line once."""
+        rows = super().current()
+        return 0 if rows is None else rows.where("word is null").agg(F.sum("cnt")).first()[0] or 0
 
 
 def start_windowed_word_count(
@@ -162,17 +169,6 @@ def start_windowed_word_count(
     return _start(counts, table, checkpoint, "windowed_word_count", available_now)
 
 
-def late_lines_seen(run: StreamRun) -> int:
-    """Late lines dropped so far, summed over the batches of this run."""
-    total = 0
-    for p in run.query.recentProgress:
-        m = (p.get("observedMetrics") if isinstance(p, dict) else getattr(p, "observedMetrics", {})) or {}
-        row = m.get("late_lines")
-        if row is not None:
-            total += int(row["late_lines"] if not isinstance(row, dict) else row.get("late_lines", 0))
-    return total
-
-
 def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
     """``window_start, rank, word, cnt``: the k most frequent words of each window."""
     ranked = top_k_per_group(counts, ["window_start"], count_order(), k)
@@ -195,8 +191,8 @@ def start_topk_common_words(
 ) -> StreamRun:
     """Per-source counts of two corpora's kept words, and the top-k common words after every batch.
 
-    The keyed table (``word, cnt_a, cnt_b``) lives in ``table_dir``; the
-    top-k after batch n is written to ``table_dir/topk/batch_id=n``.  Scores
+    The keyed table (``word, cnt_a, cnt_b``) lives in ``table_dir/counts``, the
+    ranking after each batch beside it (see ``latest_topk``).  Scores
     only grow, so the new top-k is the top-k of the previous top-k and the
     words this batch changed: each batch costs its own updates plus k rows.
     """
@@ -211,26 +207,21 @@ def start_topk_common_words(
     per_source = kept.groupBy("word").agg(
         F.count_if(F.col("src") == 1).alias("cnt_a"), F.count_if(F.col("src") != 1).alias("cnt_b")
     )
-    table = ChangelogTable(spark, table_dir, ["word"])
-    topk = ChangelogTable(spark, f"{table_dir.rstrip('/')}/topk", ["word"])
+    table = ChangelogTable(spark, f"{table_dir.rstrip('/')}/counts", ["word"])
+    topk = topk_table(spark, table_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
         # Read the written updates back instead of the batch itself, so the
         # stateful part of the plan runs once per batch.
-        changed = common_words(spark.read.parquet(table.batch_path(batch_id)))
-        log = topk.log()
-        if log is not None:
-            prev_id = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        else:
-            prev_id = None
-        if prev_id is not None:
-            prev = log.where(F.col("batch_id") == prev_id).select("word", "cnt")
-            candidates = prev.join(changed, "word", "left_anti").unionByName(changed)
-        else:
-            candidates = changed
-        top = candidates.orderBy(*count_order()).limit(max(k, 0)).select("cnt", "word")
-        top.write.mode("overwrite").parquet(topk.batch_path(batch_id))
+        candidates = changed = common_words(spark.read.parquet(table.batch_path(batch_id)))
+        if batch_id:
+            before = spark.read.parquet(topk.batch_path(batch_id - 1)).select("word", "cnt")
+            candidates = before.join(changed, "word", "left_anti").unionByName(changed)
+        top = candidates.orderBy(*count_order()).limit(max(k, 0))
+        # The window runs over the k rows left by the limit.
+        rank = F.row_number().over(Window.orderBy(*count_order()))
+        topk.write_batch(top.select(rank.alias("rank"), "cnt", "word"), batch_id)
 
     writer = (
         per_source.writeStream.outputMode("update")
@@ -242,10 +233,12 @@ def start_topk_common_words(
     return StreamRun(writer.start(), table)
 
 
+def topk_table(spark: SparkSession, table_dir: str) -> ChangelogTable:
+    """The ranking kept by a streaming common-words job; every batch writes all its ranks."""
+    return ChangelogTable(spark, f"{table_dir.rstrip('/')}/topk", ["rank"])
+
+
 def latest_topk(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The top-k written by the most recent batch of a streaming common-words job."""
-    log = ChangelogTable(spark, f"{table_dir.rstrip('/')}/topk", ["word"]).log()
-    if log is None:
-        return None
-    last = log.agg(F.max("batch_id").alias("_b"))
-    return log.join(last, log["batch_id"] == last["_b"]).select("cnt", "word")
+    """The top-k as of the most recent batch of a streaming common-words job."""
+    rows = topk_table(spark, table_dir).current()
+    return None if rows is None else rows.select("cnt", "word")

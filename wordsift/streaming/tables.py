@@ -2,11 +2,14 @@
 
 Spark has no built-in mutable table format here, so a keyed table is a
 *changelog*: each micro-batch writes the new values of the keys it changed
-into its own ``batch_id=<n>`` folder.  The current table is, per key, the
-value from the highest batch.  Writing a batch overwrites its own folder, so
-a batch that Spark replays after a failure (same ``batch_id``, same rows)
-leaves the table as it was: the sink is idempotent and the query is
-exactly-once end to end.  ``compact`` folds the log into one snapshot.
+into its own folder.  The current table is, per key, the value from the
+highest batch.  Writing a batch overwrites its own folder, so a batch that
+Spark replays after a failure (same ``batch_id``, same rows) leaves the table
+as it was: the sink is idempotent and the query is exactly-once end to end.
+
+Batches are kept in epochs of ``fold_every`` batches.  A new epoch begins with
+a snapshot of the table, so reading it takes one epoch's folders, however long
+the job has been running.
 """
 
 from __future__ import annotations
@@ -19,41 +22,54 @@ from pyspark.sql import functions as F
 
 
 class ChangelogTable:
-    """A folder of per-batch updates of a table keyed by ``keys``."""
+    """A folder of per-batch updates of a table keyed by ``keys``; batch ids count up from 0."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], fold_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.fold_every = fold_every
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
+        return f"{self.root}/epoch={batch_id // self.fold_every}/batch_id={batch_id}"
+
+    def _snapshot_path(self, epoch: int) -> str:
+        return f"{self.root}/epoch={epoch}/batch_id={epoch * self.fold_every - 1}"
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Record the new values of the keys changed by one micro-batch (idempotent)."""
+        epoch, place = divmod(batch_id, self.fold_every)
+        if epoch and not place:
+            self._rows(epoch - 1).write.mode("overwrite").parquet(self._snapshot_path(epoch))
         updates.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def log(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.root)
+            return self.spark.read.parquet(path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
             raise
 
-    def current(self) -> DataFrame | None:
-        """Per key, the row of the highest batch that wrote it (without ``batch_id``)."""
-        log = self.log()
+    def _newest_epoch(self) -> int:
+        """The last epoch that has its snapshot, found in steps that double and then halve."""
+        found, step = 0, 1
+        while self._read(self._snapshot_path(found + step)) is not None:
+            found, step = found + step, 2 * step
+        while step > 1:
+            step //= 2
+            if self._read(self._snapshot_path(found + step)) is not None:
+                found += step
+        return found
+
+    def _rows(self, epoch: int) -> DataFrame | None:
+        log = self._read(f"{self.root}/epoch={epoch}")
         if log is None:
             return None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
         return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
-    def compact(self, out_dir: str) -> DataFrame:
-        """Write the current table as one snapshot folder and return it as read back."""
-        cur = self.current()
-        if cur is None:
-            raise ValueError("the table has no batches yet")
-        cur.write.mode("errorifexists").parquet(out_dir)
-        return self.spark.read.parquet(out_dir)
+    def current(self) -> DataFrame | None:
+        """Per key, the row of the highest batch that wrote it; None before the first batch."""
+        return self._rows(self._newest_epoch())
