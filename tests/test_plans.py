@@ -39,3 +39,8 @@ def test_word_count_plan_combines_map_side(spark, tables_dir):
 def test_per_group_top_k_limits_before_the_shuffle(spark, tables_dir):
     plan = plan_text(Q.top_k_words_per_corpus(spark, f"{tables_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_distinct_counts_shuffle_no_lines(spark, tables_dir):
+    for query in (Q.document_frequency, Q.vocabulary_growth, Q.suggest_stopwords, Q.approx_distinct_words):
+        assert "hashpartitioning(line_id" not in plan_text(query(spark, f"{tables_dir}/sf0.001"))
