@@ -120,6 +120,7 @@ def test_similarity_join_matches_all_pairs(spark, monkeypatch):
 def test_recurring_line_templates_are_dropped(spark):
     data = [(i, f"own text number {'abcde'[i]} stays here\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(5)]
     data += [(i + 10, t, s) for i, t, s in ODD]
+    data += [(i + 20, f"{i} {i + 3} 17 {i * i}\ntotal {i} of 9", "") for i in range(5)]  # rows of figures are no boilerplate
     got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
     assert got[0].text == data[0][1]
     assert [got[i].text for i in range(1, 5)] == [f"own text number {'abcde'[i]} stays here\nshort" for i in range(1, 5)]

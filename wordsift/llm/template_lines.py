@@ -30,15 +30,20 @@ def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Per document its lines' places in the tree: ``doc_id``, ``line``, ``leaf`` and ``template``.
 
     ``leaf`` hashes the number of tokens and the leading tokens, ``template`` the
-    whole generalised line.  Lines of fewer than ``min_tokens`` tokens, too short
-    to tell boilerplate from text, are left out.
+    whole generalised line.  Lines of fewer than ``min_tokens`` tokens that do not
+    vary, such as rows of figures, cannot tell boilerplate from text: both are null.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
     tokens = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    fixed = F.when(F.contains("text", F.lit("*")), F.size(F.array_remove(F.split("text", " "), "*"))).otherwise(tokens)
     leading = F.substring_index("text", " ", DEPTH)
-    return lines.where(tokens >= min_tokens).select(
-        "doc_id", "line", F.xxhash64(tokens, leading).alias("leaf"), F.xxhash64("text", F.lit(1)).alias("template")
+    # no filter here: it would be pushed below and generalise every line a second time
+    return lines.select(
+        "doc_id",
+        "line",
+        F.when(fixed >= min_tokens, F.xxhash64(tokens, leading)).alias("leaf"),
+        F.when(fixed >= min_tokens, F.xxhash64("text", F.lit(1))).alias("template"),
     )
 
 
@@ -47,10 +52,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int =
 
     A template recurs if at least ``min_documents`` documents hold it; its lines
     stay in the document with the smallest doc_id.  A template repeated within one
-    document only is left alone.  Null texts stay null with 0 lines dropped.  Rows
+    document only is left alone, and so are rows of figures.  Null texts stay null with 0 lines dropped.  Rows
     with a null doc_id stay as they are; doc_ids are expected to be unique.
     """
-    placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens))
+    placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("leaf is not null")
     held = placed.select("leaf", "template", "doc_id").distinct()
     shared = held.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     shared = shared.where(F.col("n") >= min_documents).drop("n")
