@@ -58,7 +58,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int =
     placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("leaf is not null")
     held = placed.select("leaf", "template", "doc_id").distinct()
     shared = held.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    shared = shared.where(F.col("n") >= min_documents).drop("n")
+    # written first, so that the join can split a template that very many lines share, or broadcast few templates
+    shared = cut_lineage(shared.where(F.col("n") >= min_documents).drop("n"))
     dropped = placed.join(shared, ["leaf", "template"]).where("doc_id != first")
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
 
