@@ -26,6 +26,10 @@ def test_broadcast_only_below_the_bound(spark):
         not_small = big.join(broadcast_if_small(big.select("k"), max_rows=100), "k")
         assert "BroadcastHashJoin" not in _plan(not_small)
         assert joined.count() == 10 and not_small.count() == 5000
+        # few rows, but one of them very wide; a null and a nested value count too
+        for value, fits in (("repeat('x', 200)", True), ("repeat('x', 40000)", False), ("array_repeat(1, 40000)", False), ("cast(null as string)", True)):
+            wide = big.join(broadcast_if_small(small.selectExpr("k", f"if(k = 3, {value}, null) as v"), max_rows=100), "k")
+            assert ("BroadcastHashJoin" in _plan(wide)) == fits
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

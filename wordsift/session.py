@@ -11,12 +11,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest number of rows we are willing to ship to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Bytes of text and nested values that a broadcast row may hold before it counts as more than one.
+BROADCAST_ROW_BYTES = 256
+
 
 def build_session(master: str = "local[*]", app: str = "wordsift", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
@@ -81,25 +85,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _width(df: DataFrame) -> Column | None:
+    """Bytes per row in columns of variable width; None if there are none."""
+    wide = [f for f in df.schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))]
+    sizes = [
+        F.octet_length(f"`{f.name}`" if isinstance(f.dataType, (StringType, BinaryType)) else F.to_json(F.struct(f"`{f.name}`")))
+        for f in wide
+    ]
+    return sum((F.coalesce(s, F.lit(0)).cast("bigint") for s in sizes), F.lit(0)) if sizes else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows of ordinary width.
 
-    The check runs like ``take``: it reads partitions until it has seen
-    ``max_rows + 1`` rows or run out, and returns at most that many rows of a
-    single literal column (a few MB at most).  A bigger side is returned
-    unchanged, so the optimizer falls back to a shuffle join.
+    A row counts once more for each full ``BROADCAST_ROW_BYTES`` of text or nested
+    values in it, which bounds the bytes as well.  The check runs like ``take``:
+    it reads partitions until it has counted past ``max_rows`` or run out.  A
+    bigger side is returned unchanged, so the optimizer falls back to a shuffle join.
     """
     if max_rows <= 0:
         return df
-    small = df.select(F.lit(1).alias("_one")).offset(max_rows).isEmpty()
-    return F.broadcast(df) if small else df
+    width = _width(df)
+    one = F.lit(1).alias("_one")
+    if width is not None:
+        times = F.least(F.lit(max_rows), F.floor(width / BROADCAST_ROW_BYTES)) + 1
+        one = F.explode(F.array_repeat(F.lit(1), times.cast("int"))).alias("_one")
+    return F.broadcast(df) if df.select(one).offset(max_rows).isEmpty() else df
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of ``totals``, a global aggregate of exactly one row, to every row of ``df``.
 
-    The one-row table is broadcast and equi-joined on a constant key, so no
-    row of ``df`` moves.
+    The one-row table is broadcast, so no row of ``df`` moves.
     """
     key = "_totals_key"
     return df.withColumn(key, F.lit(0)).join(F.broadcast(totals.withColumn(key, F.lit(0))), key).drop(key)
