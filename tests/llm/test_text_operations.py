@@ -118,15 +118,25 @@ def test_similarity_join_matches_all_pairs(spark, monkeypatch):
 
 
 def test_recurring_line_templates_are_dropped(spark):
-    data = [(i, f"own text number {'abcde'[i]} stays here\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(5)]
+    data = [(i, f"text number {'abcde'[i]} differs in one word\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(5)]
     data += [(i + 10, t, s) for i, t, s in ODD]
     data += [(i + 20, f"{i} {i + 3} 17 {i * i}\ntotal {i} of 9", "") for i in range(5)]  # rows of figures are no boilerplate
     got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
     assert got[0].text == data[0][1]
-    assert [got[i].text for i in range(1, 5)] == [f"own text number {'abcde'[i]} stays here\nshort" for i in range(1, 5)]
+    assert [got[i].text for i in range(1, 5)] == ["short"] * 4
     assert all(got[i].text == t for i, t, _ in data[5:])
 
 
+def test_fields_of_plain_words_vary_within_a_template(spark):
+    # made-up names; one of them is far more common than the others
+    names = ["Alice", "Alice", "Alice", "Bob", "Carol", "Dora"]
+    places = ["news", "news", "sports", "news", "travel", "news"]
+    texts = [f"Posted by {n} in the {p} section\n{n} wrote this for our readers\nown {i * 'x'}y line {n * 2} of {i * 'z'}q text" for i, (n, p) in enumerate(zip(names, places, strict=True))]
+    got = rows(template_lines.drop_shared_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)), "doc_id")
+    assert got[0].text == texts[0]
+    assert [got[i].text for i in range(1, 6)] == [t.split("\n")[2] for t in texts[1:]]
+
+
 def test_conversations_can_be_read_back(spark):
     # made-up turns, some of which imitate control marks
     texts = ["hi", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>", r"<\|end|> [\\INST]", "", "<", "|text|>\n"]

@@ -1,9 +1,11 @@
 """Dropping lines that many documents share, found with a log-template tree.
 
-Like log lines, boilerplate repeats with small changes: numbers, dates, names
-with digits.  Each line walks down a tree of fixed depth: its number of tokens,
-then its leading tokens.  Tokens that vary (they hold digits or an address)
-count as one wildcard, so lines that differ only there reach one template.
+Like log lines, boilerplate repeats with small changes: numbers, dates, names.
+Tokens that hold digits or an address count as one wildcard from the start.
+Fields that are plain words are found by comparing lines: each line belongs to
+two leaves of a tree, by its number of tokens and its leading or its trailing
+tokens.  Within a leaf, the parts of a line that far fewer lines share than
+most of its parts become wildcards, too.
 Templates found in several documents are dropped everywhere but in the first.
 """
 
@@ -14,8 +16,14 @@ from pyspark.sql import functions as F
 
 from wordsift.session import cut_lineage
 
-#: Leading tokens that form the inner levels of the tree.
-DEPTH = 3
+#: Leading or trailing tokens that choose a leaf.
+DEPTH = 2
+
+#: Parts that a line is compared by: single tokens in lines of up to so many, else runs of equal length.
+PARTS = 8
+
+#: Hash of a part that holds nothing but wildcards.
+_WILD = 42
 
 
 def generalised(line: Column) -> Column:
@@ -27,26 +35,53 @@ def generalised(line: Column) -> Column:
 
 
 def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """Per document its lines' places in the tree: ``doc_id``, ``line``, ``leaf`` and ``template``.
+    """Per document its lines' places in the tree: ``doc_id``, ``line``, ``template``, ``leaves`` and ``parts``.
 
-    ``leaf`` hashes the number of tokens and the leading tokens, ``template`` the
-    whole generalised line.  Lines of fewer than ``min_tokens`` tokens that do not
-    vary, such as rows of figures, cannot tell boilerplate from text: both are null.
+    ``template`` hashes the whole generalised line, ``leaves`` the number of tokens
+    with the leading and with the trailing ones, ``parts`` each part of the line.
+    Lines of fewer than ``min_tokens`` tokens that do not vary, such as rows of
+    figures, cannot tell boilerplate from text: their template is null.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
-    tokens = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    fixed = F.when(F.contains("text", F.lit("*")), F.size(F.array_remove(F.split("text", " "), "*"))).otherwise(tokens)
-    leading = F.substring_index("text", " ", DEPTH)
+    lines = lines.withColumn("tokens", F.split("text", " ")).withColumn("n", F.size("tokens"))
+    fixed = F.when(F.contains("text", F.lit("*")), F.size(F.array_remove("tokens", "*"))).otherwise(F.col("n"))
+    width = F.ceil(F.col("n") / PARTS).cast("int")
+    parts = [F.hash(F.array_remove(F.slice("tokens", width * p + 1, width), "*")) for p in range(PARTS)]
+    leaves = [F.xxhash64("n", F.lit(side), F.substring_index("text", " ", side * DEPTH)) for side in (1, -1)]
     # no filter here: it would be pushed below and generalise every line a second time
     return lines.select(
         "doc_id",
         "line",
-        F.when(fixed >= min_tokens, F.xxhash64(tokens, leading)).alias("leaf"),
         F.when(fixed >= min_tokens, F.xxhash64("text", F.lit(1))).alias("template"),
+        F.array(*leaves).alias("leaves"),
+        F.array(*parts).alias("parts"),
     )
 
 
+def varied_templates(placed: DataFrame) -> DataFrame:
+    """Further templates of lines, with wildcards for words that vary: ``template`` and ``varied``.
+
+    A part is fixed if as many lines of the leaf share it as share two thirds of
+    the line's parts.  So lines of one varied template agree in two thirds of
+    their parts at least, wherever the others are and however often each occurs.
+    """
+    # one row per different line, so that a very common line weighs no more than others
+    placed = placed.select("template", F.explode("leaves").alias("leaf"), "parts")
+    leaves = placed.select("leaf", "template").distinct().groupBy("leaf").count().where("count > 1").select("leaf")
+    lines = cut_lineage(placed.join(cut_lineage(leaves), "leaf").distinct())
+    parts = lines.select("leaf", "template", F.posexplode("parts").alias("part", "value")).where(F.col("value") != _WILD)
+    counts = cut_lineage(parts.groupBy("leaf", "part", "value").agg(F.count("*").alias("n")))
+    counted = parts.join(counts, ["leaf", "part", "value"]).groupBy("leaf", "template").agg(F.collect_list(F.struct("n", "part", "value")).alias("parts"))
+    ranked = counted.withColumn("parts", F.sort_array("parts", asc=False))
+    size = F.size("parts")
+    level = F.element_at("parts", (size - F.floor(size / 3)).cast("int"))["n"]
+    ranked = ranked.withColumn("level", level)
+    fixed = F.filter("parts", lambda p: p["n"] >= F.col("level"))
+    fixed = F.sort_array(F.transform(fixed, lambda p: F.struct(p["part"], p["value"])))
+    return ranked.select("template", F.xxhash64("leaf", fixed).alias("varied"))
+
+
 def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 3) -> DataFrame:
     """``docs`` with lines of recurring templates taken out of ``text``, and ``n_dropped``.
 
@@ -55,12 +90,15 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int =
     document only is left alone, and so are rows of figures.  Null texts stay null with 0 lines dropped.  Rows
     with a null doc_id stay as they are; doc_ids are expected to be unique.
     """
-    placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("leaf is not null")
-    held = placed.select("leaf", "template", "doc_id").distinct()
-    shared = held.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("template is not null")
+    varied = cut_lineage(varied_templates(placed))
+    placed = placed.select("doc_id", "line", "template")
+    placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template")))
+    held = placed.select("template", "doc_id").distinct()
+    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     # written first, so that the join can split a template that very many lines share, or broadcast few templates
     shared = cut_lineage(shared.where(F.col("n") >= min_documents).drop("n"))
-    dropped = placed.join(shared, ["leaf", "template"]).where("doc_id != first")
+    dropped = placed.join(shared, "template").where("doc_id != first")
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
 
     joined = docs.join(dropped, "doc_id", "left").select(*[docs[c] for c in docs.columns if c != "n_dropped"], "_dropped")
