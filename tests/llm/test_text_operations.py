@@ -137,6 +137,13 @@ def test_fields_of_plain_words_vary_within_a_template(spark):
     assert [got[i].text for i in range(1, 6)] == [t.split("\n")[2] for t in texts[1:]]
 
 
+def test_two_documents_are_enough_for_a_long_line(spark):
+    passage = "a passage that nobody would write twice in just these words"
+    data = [(1, f"first\n{passage}", ""), (2, f"{passage}\nsecond\nyes it is", ""), (3, f"yes it is\n{passage[::-1]}", "")]
+    got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
+    assert [got[i].text for i in (1, 2, 3)] == [data[0][1], "second\nyes it is", data[2][1]]
+
+
 def test_conversations_can_be_read_back(spark):
     # made-up turns, some of which imitate control marks
     texts = ["hi", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>", r"<\|end|> [\\INST]", "", "<", "|text|>\n"]

@@ -22,6 +22,9 @@ DEPTH = 2
 #: Parts that a line is compared by: single tokens in lines of up to so many, else runs of equal length.
 PARTS = 8
 
+#: Characters from which on a line is long: two documents hardly share it by chance.
+LONG = 40
+
 #: Hash of a part that holds nothing but wildcards.
 _WILD = 42
 
@@ -35,9 +38,10 @@ def generalised(line: Column) -> Column:
 
 
 def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """Per document its lines' places in the tree: ``doc_id``, ``line``, ``template``, ``leaves`` and ``parts``.
+    """Per document its lines' places in the tree: ``doc_id``, ``line``, ``template``, ``long``, ``leaves`` and ``parts``.
 
-    ``template`` hashes the whole generalised line, ``leaves`` the number of tokens
+    ``template`` hashes the whole generalised line, ``long`` tells whether it has
+    at least ``LONG`` characters, ``leaves`` the number of tokens
     with the leading and with the trailing ones, ``parts`` each part of the line.
     Lines of fewer than ``min_tokens`` tokens that do not vary, such as rows of
     figures, cannot tell boilerplate from text: their template is null.
@@ -54,6 +58,7 @@ def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
         "doc_id",
         "line",
         F.when(fixed >= min_tokens, F.xxhash64("text", F.lit(1))).alias("template"),
+        (F.length("text") >= LONG).alias("long"),
         F.array(*leaves).alias("leaves"),
         F.array(*parts).alias("parts"),
     )
@@ -85,19 +90,20 @@ def varied_templates(placed: DataFrame) -> DataFrame:
 def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 3) -> DataFrame:
     """``docs`` with lines of recurring templates taken out of ``text``, and ``n_dropped``.
 
-    A template recurs if at least ``min_documents`` documents hold it; its lines
-    stay in the document with the smallest doc_id.  A template repeated within one
+    A template recurs if at least ``min_documents`` documents hold it, or two if its
+    lines are long; they stay in the document with the smallest doc_id.  A template repeated within one
     document only is left alone, and so are rows of figures.  Null texts stay null with 0 lines dropped.  Rows
     with a null doc_id stay as they are; doc_ids are expected to be unique.
     """
     placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("template is not null")
     varied = cut_lineage(varied_templates(placed))
-    placed = placed.select("doc_id", "line", "template")
-    placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template")))
-    held = placed.select("template", "doc_id").distinct()
-    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    placed = placed.select("doc_id", "line", "template", "long")
+    placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template"), "long"))
+    held = placed.groupBy("template", "doc_id").agg(F.min("long").alias("long"))
+    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.min("long").alias("long"))
     # written first, so that the join can split a template that very many lines share, or broadcast few templates
-    shared = cut_lineage(shared.where(F.col("n") >= min_documents).drop("n"))
+    enough = (F.col("n") >= min_documents) | (F.col("long") & (F.col("n") >= 2))
+    shared = cut_lineage(shared.where(enough).select("template", "first"))
     dropped = placed.join(shared, "template").where("doc_id != first")
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
 
