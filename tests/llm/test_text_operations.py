@@ -120,11 +120,12 @@ def test_similarity_join_matches_all_pairs(spark, monkeypatch):
 def test_recurring_line_templates_are_dropped(spark):
     data = [(i, f"text number {'abcde'[i]} differs in one word\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(5)]
     data += [(i + 10, t, s) for i, t, s in ODD]
-    data += [(i + 20, f"{i} {i + 3} 17 {i * i}\ntotal {i} of 9", "") for i in range(5)]  # rows of figures are no boilerplate
+    data += [(i + 20, f"{i} {i + 3} 17 {i * i}\ntotal {i} of 9", "") for i in range(5)]
     got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
     assert got[0].text == data[0][1]
-    assert [got[i].text for i in range(1, 5)] == ["short"] * 4
-    assert all(got[i].text == t for i, t, _ in data[5:])
+    assert [got[i].text for i in range(1, 5)] == [""] * 4
+    assert all(got[i].text == t for i, t, _ in data[5:-4])
+    assert [got[i].text for i, _, _ in data[-4:]] == [t.split("\n")[0] for _, t, _ in data[-4:]]  # rows of figures are no boilerplate
 
 
 def test_fields_of_plain_words_vary_within_a_template(spark):
@@ -144,6 +145,13 @@ def test_two_documents_are_enough_for_a_long_line(spark):
     assert [got[i].text for i in (1, 2, 3)] == [data[0][1], "second\nyes it is", data[2][1]]
 
 
+def test_short_lines_with_a_word_can_recur(spark):
+    texts = [f"Page {i} of 90\nPosted 2024-01-0{i}\nRead more\n{i} 7 {i + 1}\n---\nonly {'abcde'[i] * 3}" for i in range(4)]
+    got = rows(template_lines.drop_shared_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)), "doc_id")
+    assert got[0].text == texts[0]
+    assert [got[i].text for i in range(1, 4)] == ["\n".join(t.split("\n")[3:]) for t in texts[1:]]
+
+
 def test_conversations_can_be_read_back(spark):
     # made-up turns, some of which imitate control marks
     texts = ["hi", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>", r"<\|end|> [\\INST]", "", "<", "|text|>\n"]

@@ -37,19 +37,18 @@ def generalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(masked, r"\s{2,}|[\t\r\f\x0B]", " "))
 
 
-def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
+def line_templates(docs: DataFrame) -> DataFrame:
     """Per document its lines' places in the tree: ``doc_id``, ``line``, ``template``, ``long``, ``leaves`` and ``parts``.
 
     ``template`` hashes the whole generalised line, ``long`` tells whether it has
     at least ``LONG`` characters, ``leaves`` the number of tokens
     with the leading and with the trailing ones, ``parts`` each part of the line.
-    Lines of fewer than ``min_tokens`` tokens that do not vary, such as rows of
-    figures, cannot tell boilerplate from text: their template is null.
+    Lines without a fixed word, such as rows of figures, cannot tell boilerplate
+    from text: their template is null.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
     lines = lines.withColumn("tokens", F.split("text", " ")).withColumn("n", F.size("tokens"))
-    fixed = F.when(F.contains("text", F.lit("*")), F.size(F.array_remove("tokens", "*"))).otherwise(F.col("n"))
     width = F.ceil(F.col("n") / PARTS).cast("int")
     parts = [F.hash(F.array_remove(F.slice("tokens", width * p + 1, width), "*")) for p in range(PARTS)]
     leaves = [F.xxhash64("n", F.lit(side), F.substring_index("text", " ", side * DEPTH)) for side in (1, -1)]
@@ -57,7 +56,7 @@ def line_templates(docs: DataFrame, min_tokens: int = 3) -> DataFrame:
     return lines.select(
         "doc_id",
         "line",
-        F.when(fixed >= min_tokens, F.xxhash64("text", F.lit(1))).alias("template"),
+        F.when(F.col("text").rlike(r"\p{L}"), F.xxhash64("text", F.lit(1))).alias("template"),
         (F.length("text") >= LONG).alias("long"),
         F.array(*leaves).alias("leaves"),
         F.array(*parts).alias("parts"),
@@ -87,7 +86,7 @@ def varied_templates(placed: DataFrame) -> DataFrame:
     return ranked.select("template", F.xxhash64("leaf", fixed).alias("varied"))
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 3) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """``docs`` with lines of recurring templates taken out of ``text``, and ``n_dropped``.
 
     A template recurs if at least ``min_documents`` documents hold it, or two if its
@@ -95,7 +94,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int =
     document only is left alone, and so are rows of figures.  Null texts stay null with 0 lines dropped.  Rows
     with a null doc_id stay as they are; doc_ids are expected to be unique.
     """
-    placed = cut_lineage(line_templates(docs.where("doc_id is not null"), min_tokens)).where("template is not null")
+    placed = cut_lineage(line_templates(docs.where("doc_id is not null"))).where("template is not null")
     varied = cut_lineage(varied_templates(placed))
     placed = placed.select("doc_id", "line", "template", "long")
     placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template"), "long"))
