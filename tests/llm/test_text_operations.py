@@ -199,6 +199,21 @@ def test_mixing_meets_its_targets(spark):
     assert abs(tokens["loud"] / tokens.total() - 0.5) < 0.02
 
 
+def test_mixing_sees_repetition_capitals_and_punctuation(spark):
+    # made-up texts; all manners but the first differ from it in one respect only
+    random.seed(8)
+    data = []
+    for i in range(400):
+        words = ["".join(random.choices("abcdefgh", k=5)) for _ in range(60)]
+        manner = ("plain", "repeated", "capitals", "marks")[i % 4]
+        text = {"repeated": " ".join(words[:3] * 20), "capitals": " ".join(words).upper().replace("E", "F"), "marks": "; ".join(words)}.get(manner, " ".join(words))
+        data.append((i, text[:350], manner))
+    table = spark.createDataFrame(data, "doc_id int, text string, domain string")
+    model = mixing.fit_domains(table.where("doc_id < 200").select("text", "domain"))
+    for r in mixing.memberships(table.where("doc_id >= 200"), model, ["doc_id", "domain"]).collect():
+        assert r.membership[list(model).index(r.domain)] > 0.9
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_pieces_equal_the_format_and_decode(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")

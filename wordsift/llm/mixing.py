@@ -21,7 +21,7 @@ BINS = 12
 
 
 def evidence(text: Column) -> dict[str, Column]:
-    """Numbers from 0 to about 1 that describe how a text is written, all from counts of a few characters."""
+    """Numbers from 0 to about 1 that describe how a text is written: its characters, and how often words repeat."""
     text = F.coalesce(text, F.lit(""))
     size = F.octet_length(text)
 
@@ -32,12 +32,20 @@ def evidence(text: Column) -> dict[str, Column]:
     def share(characters: str, scale: float) -> Column:
         return scale * count(characters) / F.greatest(size, F.lit(1))
 
+    # one pass leaves capitals, punctuation and symbols, which are few
+    special = F.regexp_replace(text, r"[a-z \n[^\p{Lu}\p{P}\p{S}]]++", "")
+    capitals = F.regexp_count(special, F.lit(r"\p{Lu}"))
+    words = F.split(F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" ")), " ")
+    # on a log scale, the share of different words hardly depends on a text's length
+    variety = F.log(F.size(F.array_distinct(words)) + 1.0) / F.log(F.size(words) + 1.0)
+
     return {
         "size": F.log10(size + 1.0) / 6,
         "spaces": share(" ", 3),
         "lines": share("\n", 50),
-        "marks": share("!$|", 4),
-        "capitals": share("E", 6),
+        "marks": 4 * (F.length(special) - capitals) / F.greatest(size, F.lit(1)),
+        "capitals": 2 * capitals / F.greatest(size, F.lit(1)),
+        "repetition": F.greatest(F.lit(0.0), 1 - 2 * (1 - variety)),
         "other letters": 2 * (size - F.length(text)) / F.greatest(size, F.lit(1)),
         "umlauts": share("äü", 15),
         "tildes": share("ñó", 15),
