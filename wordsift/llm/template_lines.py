@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.session import cut_lineage
+from wordsift.session import broadcast_if_small, cut_lineage
 
 #: Leading or trailing tokens that choose a leaf.
 DEPTH = 2
@@ -50,7 +50,8 @@ def line_templates(docs: DataFrame) -> DataFrame:
     lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
     lines = lines.withColumn("tokens", F.split("text", " ")).withColumn("n", F.size("tokens"))
     width = F.ceil(F.col("n") / PARTS).cast("int")
-    parts = [F.hash(F.array_remove(F.slice("tokens", width * p + 1, width), "*")) for p in range(PARTS)]
+    slices = [F.slice("tokens", width * p + 1, width) for p in range(PARTS)]
+    parts = [F.when(F.contains("text", F.lit("*")), F.hash(F.array_remove(s, "*"))).otherwise(F.hash(s)) for s in slices]
     leaves = [F.xxhash64("n", F.lit(side), F.substring_index("text", " ", side * DEPTH)) for side in (1, -1)]
     # no filter here: it would be pushed below and generalise every line a second time
     return lines.select(
@@ -73,7 +74,7 @@ def varied_templates(placed: DataFrame) -> DataFrame:
     # one row per different line, so that a very common line weighs no more than others
     placed = placed.select("template", F.explode("leaves").alias("leaf"), "parts")
     leaves = placed.select("leaf", "template").distinct().groupBy("leaf").count().where("count > 1").select("leaf")
-    lines = cut_lineage(placed.join(cut_lineage(leaves), "leaf").distinct())
+    lines = cut_lineage(placed.join(broadcast_if_small(cut_lineage(leaves)), "leaf").distinct())
     parts = lines.select("leaf", "template", F.posexplode("parts").alias("part", "value")).where(F.col("value") != _WILD)
     counts = cut_lineage(parts.groupBy("leaf", "part", "value").agg(F.count("*").alias("n")))
     counted = parts.join(counts, ["leaf", "part", "value"]).groupBy("leaf", "template").agg(F.collect_list(F.struct("n", "part", "value")).alias("parts"))
@@ -95,7 +96,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     with a null doc_id stay as they are; doc_ids are expected to be unique.
     """
     placed = cut_lineage(line_templates(docs.where("doc_id is not null"))).where("template is not null")
-    varied = cut_lineage(varied_templates(placed))
+    varied = broadcast_if_small(cut_lineage(varied_templates(placed)))
     placed = placed.select("doc_id", "line", "template", "long")
     placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template"), "long"))
     held = placed.groupBy("template", "doc_id").agg(F.min("long").alias("long"))
