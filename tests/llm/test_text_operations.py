@@ -187,6 +187,15 @@ def test_personal_data_matches_patterns():
         assert [s for s in pii.find_spans(text, machine) if s[2] in pii.BASE_KINDS] == sorted(wanted, key=lambda s: (s[0], pii.KINDS.index(s[2])))
 
 
+def test_long_secrets_are_found_whole():
+    # made-up credentials
+    machine, value, name = pii._cues(), "aB3" * 200, "u" * 150
+    assert pii.find_spans(f"token={value} end", machine) == [(6, 606, "secret")]
+    assert pii.find_spans(f"ftp://{name}:{value}@host/", machine)[0] == (6, 757, "login")
+    nested = "token=" * 50_000
+    assert pii.find_spans(nested, machine) == [(6, len(nested), "secret")]
+
+
 def test_mixing_meets_its_targets(spark):
     # made-up texts in two manners of writing, three quarters in the first
     data = [(i, ("calm words go on " if i % 4 else "LOUD! WORDS! EVER! ") * (5 + i % 7), "quiet" if i % 4 else "loud") for i in range(400)]

@@ -30,8 +30,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([^\s"',;]{8,200})""")
-_LOGIN = re.compile(r"([^\s/@:]{1,100}:[^\s/@]{1,100})@")
+_ASSIGNED = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?""")
+_SECRET = re.compile(r"""([^\s"',;]{8,})""")
+_LOGIN = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 _ID = re.compile(r"[^0-9\n]{0,20}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")
 
 _SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
@@ -90,8 +91,12 @@ def find_spans(text: str, machine: ahocorasick.Automaton) -> list[tuple[int, int
         elif cue == "phone":
             if last >= passed["phone"] and (m := _PHONE.match(text, last)):
                 take("phone", last, m.end(), 10 <= len(_digits(m[0])) <= 15)
+        elif cue == "secret":
+            # a cue within a value is passed over before it expands, or a long value would be read once per cue
+            if (m := _ASSIGNED.match(text, last + 1)) and m.end() >= passed[cue] and (m := _SECRET.match(text, m.end())):
+                take(cue, *m.span(1), True)
         else:
-            pattern = {"secret": _SECRET, "login": _LOGIN, "id": _ID}[cue]
+            pattern = {"login": _LOGIN, "id": _ID}[cue]
             m = pattern.match(text, last + 1)
             if m and m.start(1) >= passed[cue]:
                 take(cue, *m.span(1), True)
