@@ -196,6 +196,12 @@ def test_long_secrets_are_found_whole():
     assert pii.find_spans(nested, machine) == [(6, len(nested), "secret")]
 
 
+@pytest.mark.parametrize("cue", ["password=", "Password: ", "PASSWORD=", "API_KEY=", "Api_Key: ", "apiKey=", "Token: "])
+def test_secret_cues_in_usual_spellings(cue):
+    # a made-up credential; the first letter grows when it is put in lower case
+    assert pii.find_spans(f"\u0130 {cue}abcdefghij", pii._cues()) == [(2 + len(cue), 12 + len(cue), "secret")]
+
+
 def test_mixing_meets_its_targets(spark):
     # made-up texts in two manners of writing, three quarters in the first
     data = [(i, ("calm words go on " if i % 4 else "LOUD! WORDS! EVER! ") * (5 + i % 7), "quiet" if i % 4 else "loud") for i in range(400)]

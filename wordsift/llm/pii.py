@@ -35,7 +35,7 @@ _SECRET = re.compile(r"""([^\s"',;]{8,})""")
 _LOGIN = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 _ID = re.compile(r"[^0-9\n]{0,20}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")
 
-_SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
+_SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "apiKey", "ApiKey")
 _ID_CUES = ("SSN", "ssn", "social security", "Social Security")
 
 
@@ -44,7 +44,9 @@ def _cues() -> ahocorasick.Automaton:
     for words, what in (("@", "email"), ("+", "phone"), ("0123456789", "digit")):
         for w in words:
             machine.add_word(w, (what, 1))
-    for words, what in ((_SECRET_CUES, "secret"), (("://",), "login"), (_ID_CUES, "id")):
+    # each usual spelling is a cue of its own: a text in lower case could have other positions
+    secrets = {s for w in _SECRET_CUES for s in (w, w.capitalize(), w.title(), w.upper())}
+    for words, what in ((secrets, "secret"), (("://",), "login"), (_ID_CUES, "id")):
         for w in words:
             machine.add_word(w, (what, len(w)))
     machine.make_automaton()
