@@ -202,6 +202,15 @@ def test_secret_cues_in_usual_spellings(cue):
     assert pii.find_spans(f"\u0130 {cue}abcdefghij", pii._cues()) == [(2 + len(cue), 12 + len(cue), "secret")]
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # made-up credentials: the password also reads as the start of an address
+    table = spark.createDataFrame([(1, "see https://bob:pw12345@db.example.com or a@b.org", "")], DOCS)
+    ranks = {bytes([b]): b for b in range(256)}
+    done = token_counts.recount(token_counts.count(pii.detect_masks(table), ranks), ranks).first()
+    assert done.text == "see https://[login] or [email]"
+    assert done.n_tokens == len(done.text)
+
+
 def test_mixing_meets_its_targets(spark):
     # made-up texts in two manners of writing, three quarters in the first
     data = [(i, ("calm words go on " if i % 4 else "LOUD! WORDS! EVER! ") * (5 + i % 7), "quiet" if i % 4 else "loud") for i in range(400)]

@@ -110,6 +110,18 @@ def _at_most_255(number: str) -> bool:
     return len(number) <= 3 and int(number or 0) <= 255
 
 
+def masks(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Edits (start, end, text) that mask sorted spans; overlapping ones become one edit, named after the first."""
+    merged: list[tuple[int, int, str]] = []
+    for start, end, kind in spans:
+        if merged and start < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]), merged[-1][2])
+        else:
+            merged.append((start, end, f"[{kind}]"))
+    return merged
+
+
+_EDITS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("text", StringType())]))
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("kind", StringType())]))
 
 
@@ -129,3 +141,18 @@ def detect(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], names=[*names, "pii"])
 
     return kept.mapInArrow(spans, StructType([*kept.schema, StructField("pii", _SPANS)]))
+
+
+def detect_masks(docs: DataFrame) -> DataFrame:
+    """``docs`` (any column but ``edits``) with ``edits``, which mask all personal data in ``text`` and never overlap."""
+    names = [c for c in docs.columns if c != "edits"]
+    kept = docs.select(*[f"`{c}`" for c in names])
+
+    def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = _cues()
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]))
+        for part in text_slices(batches):
+            found = [[dict(zip(("start", "end", "text"), m, strict=True)) for m in masks(find_spans(t, machine))] for t in texts_of(part)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], names=[*names, "edits"])
+
+    return kept.mapInArrow(edits, StructType([*kept.schema, StructField("edits", _EDITS)]))

@@ -97,9 +97,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document before and after masking personal data, encoding only what the masks touch."""
     ranks = token_counts.read_ranks(spark, tokenizer_file(RANK_FILE))
-    found = pii.detect(Tables(spark, folder).read("documents").select("doc_id", "text"))
-    mask = F.transform("pii", lambda s: F.struct(s["start"], s["end"], F.concat(F.lit("["), s["kind"], F.lit("]")).alias("text")))
-    before = token_counts.count(found.select("doc_id", "text", mask.alias("edits")), ranks)
+    found = pii.detect_masks(Tables(spark, folder).read("documents").select("doc_id", "text"))
+    before = token_counts.count(found, ranks)
     after = token_counts.recount(before.withColumn("n_before", F.col("n_tokens")), ranks)
     return after.select("doc_id", F.col("n_before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_masked"), "n_encoded")
 
