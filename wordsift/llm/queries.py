@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.llm import chat, exact_dedup, metric_search, mixing, ngram_join, pieces, pii, template_lines, token_counts, toxicity
+from wordsift.llm.license_rules import license_rules, phrase_rules
+from wordsift.llm.license_scan import count_words, scan_licenses
+from wordsift.llm.ranked_search import ranked_search
 from wordsift.llm.samples import labelled_sample
 from wordsift.sources.tables import Tables
 
 #: Wanted shares of tokens by language and quality.
 MIX = {"en good": 0.5, "de good": 0.17, "fr good": 0.17, "es good": 0.11, "en poor": 0.02, "de poor": 0.01, "fr poor": 0.01, "es poor": 0.01}
 
+#: Phrases that are reported wherever they stand, even within the name of another license.
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
 PIECE_MODEL, RANK_FILE = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 
 
@@ -125,3 +131,31 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs in other documents."""
     return template_lines.drop_shared_lines(Tables(spark, folder).read("documents").select("doc_id", "text"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes, and how likely one applies to it."""
+    docs = Tables(spark, folder).read("documents").select("doc_id", "text")
+    found = scan_licenses(docs, [*license_rules(), *phrase_rules(LICENSE_PHRASES)])
+    found = found.withColumn("phrases", F.filter("licenses", lambda p: p["always"]))
+
+    def labels(places: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"].cast("bigint"))
+    return found.select(
+        "doc_id",
+        count_words(F.col("text")).alias("n_words"),
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda p: p["weight"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    tables = Tables(spark, folder)
+    return ranked_search(tables.read("documents"), tables.read("benchmark"), k=10)
