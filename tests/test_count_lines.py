@@ -1,11 +1,15 @@
 """Parsing saved word<TAB>count lines, quarantining bad ones, merging and totals."""
 
+import os
+
 import pytest
 
 from wordsift.sources.count_tables import (
     InvalidCountLine,
     count_table_totals,
+    load_count_tables,
     quarantine_count_lines,
+    save_count_table,
     scan_word_counts,
     split_count_lines,
 )
@@ -104,3 +108,15 @@ def test_latest_counts_table_is_idempotent(spark, scratch):
     table.merge(old)
     again = sorted(tuple(r) for r in table.read().select("input_path", "word", "cnt", "run_id").collect())
     assert again == first and table.version() == 3
+
+
+def test_tables_are_loaded_whole_or_not_at_all(spark, lines, scratch):
+    more = [(20, 12, "", "x\t9223372036854775807"), (21, 12, "", "y\t1"), (22, 12, "", "x\t-1"), (31, 13, "", "late"), (30, 13, "", "bad\t")]
+    table = lines.unionByName(spark.createDataFrame(more, lines.schema))
+    assert sorted(map(tuple, load_count_tables(table).collect()), key=str) == [
+        (10, None, None, 4), (11, "apple", 1, None), (12, "x", 2**63 - 2, None), (12, "y", 1, None), (13, None, None, 30),
+    ]
+    assert sorted(map(tuple, save_count_table(table, 12, f"{scratch}/12").collect())) == [("x", 2**63 - 2), ("y", 1)]
+    with pytest.raises(InvalidCountLine, match="count line 30 "):
+        save_count_table(table, 13, f"{scratch}/13")
+    assert not os.path.exists(f"{scratch}/13")

@@ -10,11 +10,13 @@ from wordsift.plans.jobs import (
     JobArgumentError,
     main,
     parse_k,
+    run_merge_counts,
     run_topk_common_words,
     run_word_count,
     run_word_count_pattern,
     run_word_count_separator,
 )
+from wordsift.sources.count_tables import InvalidCountLine
 from wordsift.sources.stoplists import read_stopword_line_files, read_stopwords_file
 from wordsift.sources.text_files import read_numbered_lines
 
@@ -69,6 +71,32 @@ def test_several_inputs_are_counted_together(spark, scratch):
     assert output_text(f"{scratch}/out") == "x\t1\ny\t2\nz\t1\n"
 
 
+def test_pattern_job_takes_several_inputs(spark, scratch):
+    write(f"{scratch}/a/f.txt", "x1y")
+    write(f"{scratch}/b/f.txt", "y22z")
+    run_word_count_pattern(spark, [f"{scratch}/a", f"{scratch}/b"], f"{scratch}/out", "[0-9]")
+    assert output_text(f"{scratch}/out") == "x\t1\ny\t2\nz\t1\n"
+    with pytest.raises(AnalysisException):
+        run_word_count_pattern(spark, f"{scratch}/a", f"{scratch}/out", "[0-9]")
+
+
+@pytest.mark.parametrize("pattern", ["", "[a-", "(", "*"])
+def test_pattern_job_rejects_a_malformed_pattern_before_reading(spark, scratch, pattern):
+    with pytest.raises(JobArgumentError):
+        run_word_count_pattern(spark, f"{scratch}/does-not-exist", f"{scratch}/out", pattern)
+
+
+def test_merging_saved_counts_stops_on_a_bad_line(spark, scratch):
+    write(f"{scratch}/r1/part-00000", "x\t2\ny\t1\n")
+    write(f"{scratch}/r2/part-00000", "y\t4\n")
+    run_merge_counts(spark, [f"{scratch}/r1", f"{scratch}/r2"], f"{scratch}/out")
+    assert output_text(f"{scratch}/out") == "x\t2\ny\t5\n"
+    write(f"{scratch}/r3/part-00000", "y\t4\nz\tmany\nz\n")
+    with pytest.raises(InvalidCountLine, match="count line 2 "):
+        run_merge_counts(spark, f"{scratch}/r3", f"{scratch}/bad")
+    assert not os.path.exists(f"{scratch}/bad")
+
+
 def test_separator_job_rejects_empty_set_before_reading(spark, scratch):
     with pytest.raises(JobArgumentError):
         run_word_count_separator(spark, f"{scratch}/does-not-exist", f"{scratch}/out", "")
@@ -107,6 +135,9 @@ def test_cli_checks_arguments_before_starting(capsys):
     assert main(["topk_common_words", "a", "b", "s", "o", "x"]) == 2
     assert main(["word_count", "only-one"]) == 2
     assert main(["word_count_separator", "in", "out", ""]) == 2
+    assert main(["word_count_separator", "in", "out", "more", ","]) == 2
+    assert main(["word_count_pattern", "in", "in", "out", ""]) == 2
+    assert main(["merge_counts", "only-one"]) == 2
     assert main(["no_such_job"]) == 2
 
 

@@ -4,8 +4,10 @@
   inputs counted, written as ``word<TAB>count`` lines sorted by word.
 * ``word_count_separator INPUT OUTPUT SEPARATORS`` -- the same with tokens
   split on any character of a literal separator set.
-* ``word_count_pattern INPUT OUTPUT PATTERN`` -- the same with tokens split by
-  a regular expression in Java's syntax.
+* ``word_count_pattern INPUT... OUTPUT PATTERN`` -- the words of all inputs,
+  split by a regular expression in Java's syntax.
+* ``merge_counts INPUT... OUTPUT`` -- saved ``word<TAB>count`` files summed per
+  word; the first line that does not parse stops the job, which then writes nothing.
 * ``topk_common_words INPUT_A INPUT_B STOPWORDS OUTPUT K`` -- the k words
   the two inputs share most, scored by the smaller count after dropping
   tokens shorter than five characters and stop words, written as one file of
@@ -22,15 +24,18 @@ import re
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordsift.functions.text import WHITESPACE, WHITESPACE_VT
-from wordsift.operators.counting import common_words, count_by_source, word_count
+from wordsift.operators.counting import common_words, count_by_source, merge_word_counts, word_count
 from wordsift.operators.ranking import top_k_words
 from wordsift.operators.tokenize import keep_words, tokenize, tokenize_pattern
+from wordsift.sources.count_tables import InvalidCountLine, scan_word_counts
 from wordsift.sources.stoplists import read_stopwords_file
 from wordsift.sources.text_files import (
+    read_numbered_lines,
     read_tagged_text_lines,
     read_text_lines,
     sink_ranked_words,
@@ -93,12 +98,42 @@ def run_word_count_separator(
     return counts
 
 
-def run_word_count_pattern(spark: SparkSession, input_path: str, output_dir: str, pattern: str) -> DataFrame:
-    """Word count with tokens split wherever the regular expression ``pattern`` matches."""
-    _require_paths(input=input_path, output=output_dir)
+def check_pattern(spark: SparkSession, pattern: str) -> None:
+    """Refuse an empty or malformed regular expression; no data is read."""
     if not pattern:
         raise JobArgumentError("the separator pattern is empty")
-    counts = word_count(tokenize_pattern(read_text_lines(spark, input_path), pattern, keep=[], with_pos=False))
+    try:
+        spark.range(1).select(F.split(F.lit("word"), pattern)).collect()
+    except PySparkException as e:
+        raise JobArgumentError(f"the separator pattern is malformed: {pattern!r}") from e
+
+
+def count_words_by_pattern(lines: DataFrame, pattern: str) -> DataFrame:
+    """``word, cnt`` of the lines' ``text``, cut at every match of a regular expression."""
+    check_pattern(lines.sparkSession, pattern)
+    return word_count(tokenize_pattern(lines, pattern, keep=[], with_pos=False))
+
+
+def run_word_count_pattern(spark: SparkSession, input_path: str | Sequence[str], output_dir: str, pattern: str) -> DataFrame:
+    """Word count of one or more inputs together, split wherever the regular expression ``pattern`` matches."""
+    paths = [input_path] if isinstance(input_path, str) else list(input_path)
+    _require_paths(output=output_dir, **{f"input{i}": p for i, p in enumerate(paths)})
+    check_pattern(spark, pattern)
+    counts = count_words_by_pattern(read_text_lines(spark, paths), pattern)
+    sink_word_counts(counts, output_dir, sort=True)
+    return counts
+
+
+def run_merge_counts(spark: SparkSession, input_path: str | Sequence[str], output_dir: str) -> DataFrame:
+    """Sum saved ``word<TAB>count`` files per word and write them sorted by word.
+
+    Raises ``InvalidCountLine`` with the number of the first line that does not
+    parse, counted over the files in name order; nothing is written then.
+    """
+    paths = [input_path] if isinstance(input_path, str) else list(input_path)
+    _require_paths(output=output_dir, **{f"input{i}": p for i, p in enumerate(paths)})
+    lines = read_numbered_lines(spark, paths).select(F.col("pos").alias("count_line_id"), F.lit(0).alias("run_id"), F.col("text").alias("line"))
+    counts = merge_word_counts(scan_word_counts(lines, strict=True))
     sink_word_counts(counts, output_dir, sort=True)
     return counts
 
@@ -129,7 +164,8 @@ def run_topk_common_words(
 USAGE = """usage:
   python -m wordsift word_count INPUT... OUTPUT
   python -m wordsift word_count_separator INPUT OUTPUT SEPARATORS
-  python -m wordsift word_count_pattern INPUT OUTPUT PATTERN
+  python -m wordsift word_count_pattern INPUT... OUTPUT PATTERN
+  python -m wordsift merge_counts INPUT... OUTPUT
   python -m wordsift topk_common_words [--utf16] INPUT_A INPUT_B STOPWORDS OUTPUT K"""
 
 
@@ -138,9 +174,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     utf16 = "--utf16" in args[1:2]
     if utf16:
         args = [args[0], *args[2:]]
-    arity = {"word_count": 2, "word_count_separator": 3, "word_count_pattern": 3, "topk_common_words": 5}
-    given = min(len(args) - 1, 2) if args[:1] == ["word_count"] else len(args) - 1
-    if not args or given != arity.get(args[0]):
+    arity = {"word_count": 2, "merge_counts": 2, "word_count_separator": 3, "word_count_pattern": 3, "topk_common_words": 5}
+    wanted = arity.get(args[0], -1) if args else -1
+    several = args[:1] in (["word_count"], ["merge_counts"], ["word_count_pattern"])  # these take any number of inputs
+    if wanted < 0 or len(args) - 1 < wanted or (len(args) - 1 > wanted and not several):
         print(USAGE, file=sys.stderr)
         return 2
     job, rest = args[0], args[1:]
@@ -149,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             parse_k(rest[4])
         elif job == "word_count_separator" and not rest[2]:
             raise JobArgumentError("the separator set is empty")
-        elif job == "word_count_pattern" and not rest[2]:
+        elif job == "word_count_pattern" and not rest[-1]:
             raise JobArgumentError("the separator pattern is empty")
     except JobArgumentError as e:
         print(f"error: {e}", file=sys.stderr)
@@ -163,16 +200,21 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif job == "word_count_separator":
             run_word_count_separator(spark, rest[0], rest[1], rest[2])
         elif job == "word_count_pattern":
-            run_word_count_pattern(spark, rest[0], rest[1], rest[2])
+            run_word_count_pattern(spark, rest[:-2], rest[-2], rest[-1])
+        elif job == "merge_counts":
+            run_merge_counts(spark, rest[:-1], rest[-1])
         else:
             run_topk_common_words(spark, *rest, utf16=utf16)
     except JobArgumentError as e:
         print(f"error: {e}", file=sys.stderr)
         return 2
+    except InvalidCountLine as e:
+        print(f"error: {e}", file=sys.stderr)
+        return 1
     except AnalysisException as e:
         if "PATH_ALREADY_EXISTS" not in str(e):
             raise
-        output = rest[-1] if job == "word_count" else rest[-2]
+        output = rest[-1] if job in ("word_count", "merge_counts") else rest[-2]
         print(f"error: the output folder already exists: {output}", file=sys.stderr)
         return 1
     finally:

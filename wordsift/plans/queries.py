@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.text import DEFAULT_DELIMITERS, WHITESPACE, WHITESPACE_VT
 from wordsift.operators import approx as approx_ops
+from wordsift.operators import associations, word_index
 from wordsift.operators import compare as compare_ops
 from wordsift.operators import counting as count_ops
 from wordsift.operators import profiles as profile_ops
@@ -22,8 +23,8 @@ from wordsift.operators import runs as run_ops
 from wordsift.operators.classifier import classify_files
 from wordsift.operators.tokenize import filter_min_length as min_length_filter
 from wordsift.plans import pipelines as P
-from wordsift.plans import runs_history
-from wordsift.plans.jobs import count_words, rank_common_words
+from wordsift.plans import run_queue, runs_history
+from wordsift.plans.jobs import count_words, count_words_by_pattern, rank_common_words
 from wordsift.session import cut_lineage, fresh_dir
 from wordsift.sources import count_tables
 from wordsift.sources.corpus import corpus_file_map, corpus_lines, dedupe_lines, tagged_lines
@@ -50,6 +51,11 @@ CORPUS_TOPK = 20
 PAIR_TOPK = 10
 TFIDF_TOPK = 5
 SUGGEST_K = 50
+# k of the word associations over all corpora.
+COLLOCATION_K = 100
+KEYWORD_K = 20
+# Separators of the word count by regular expression: any white space of Java's syntax.
+SEPARATOR_PATTERN = r"[\s\t\n\r\f]"
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -285,6 +291,13 @@ def word_count_custom_separator(spark: SparkSession, folder: str) -> DataFrame:
     return _counted_and_written(spark, count_words(lines, DEFAULT_DELIMITERS), "word-count-separator")
 
 
+def word_count_regex_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word count of several corpora together, cut at a regular expression, written sorted by word."""
+    t = _t(spark, folder)
+    lines = corpus_lines(t.text_lines, t.corpus_files, list(MULTI_CORPORA), ["text"])
+    return _counted_and_written(spark, count_words_by_pattern(lines, SEPARATOR_PATTERN), "word-count-pattern")
+
+
 def _topk_job(spark: SparkSession, folder: str, utf16: bool) -> DataFrame:
     t = _t(spark, folder)
     tagged = tagged_lines(t.text_lines, t.corpus_files, P.CORPUS_A, P.CORPUS_B)
@@ -307,9 +320,44 @@ def topk_common_words_utf16(spark: SparkSession, folder: str) -> DataFrame:
     return _topk_job(spark, folder, utf16=True)
 
 
+def expected_results_for_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The right answer of every submitted common-words run, written per run for grading."""
+    t = _t(spark, folder)
+    results = cut_lineage(run_queue.expected_results(t.job_runs, t.text_lines, t.corpus_files, t.stop_lines))
+    run_queue.write_results(results, fresh_dir(spark, "expected-results"))
+    return results
+
+
+def run_word_count_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submitted word count run from its own arguments, and what became of each."""
+    t = _t(spark, folder)
+    return run_queue.run_word_counts(t.job_runs, t.text_lines, t.corpus_files, fresh_dir(spark, "word-count-queue"))
+
+
 # ---------------------------------------------------------------- corpus statistics
 
 
+def build_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index over all corpora, written in word order and read back."""
+    index = word_index.index_words(P.corpus_tokens(_t(spark, folder), keep=["file_id", "line_no"]))
+    path = fresh_dir(spark, "word-index")
+    word_index.write_word_index(index, path)
+    return word_index.read_word_index(spark, path)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words that occur together far more often than chance."""
+    t = _t(spark, folder)
+    lines = corpus_lines(t.text_lines, t.corpus_files, None, ["text"])
+    return associations.collocations(associations.neighbour_pairs(lines), COLLOCATION_K)
+
+
+def corpus_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept words that set each corpus apart from all others."""
+    counts = profile_ops.count_by_corpus(P.kept_corpus_tokens(_t(spark, folder)))
+    return associations.corpus_keywords(counts, KEYWORD_K)
+
+
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Number of files of each corpus containing each word."""
     return profile_ops.document_frequency(P.corpus_tokens(_t(spark, folder), keep=["corpus", "file_id"], copies=True))
@@ -420,6 +468,11 @@ def count_table_totals(spark: SparkSession, folder: str) -> DataFrame:
     return count_tables.count_table_totals(_t(spark, folder).count_lines)
 
 
+def word_count_strict_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved count tables loaded whole or not at all; a failed one names its first invalid line."""
+    return count_tables.load_count_tables(_t(spark, folder).count_lines)
+
+
 def latest_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Latest count per input and word, merged into a persistent table and read back."""
     t = _t(spark, folder)

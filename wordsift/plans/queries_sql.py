@@ -356,3 +356,72 @@ TOPK_COMMON_WORDS_UTF16 = (
     "AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = t.word)), "
     f"{_PER_SOURCE}, {_COMMON} SELECT cnt, word FROM common ORDER BY cnt DESC, {_UTF16_UNITS} LIMIT 10"
 )
+
+# Searching, associations and answers for submitted runs.
+BUILD_WORD_INDEX = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, tok AS (SELECT file_id, line_no, unnest(regexp_extract_all(text, '{_TOK_VT}')) AS word FROM clines) "
+    "SELECT word, file_id, count(*) AS cnt, min(line_no) AS first_line_no FROM tok GROUP BY word, file_id"
+)
+COLLOCATIONS = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, arrays AS (SELECT regexp_extract_all(text, '{_TOK_VT}') AS w FROM clines), "
+    "pairs AS (SELECT unnest(w[:-2]) AS x, unnest(w[2:]) AS y FROM arrays WHERE len(w) > 1), "
+    "n AS (SELECT x, y, count(*) AS o FROM pairs GROUP BY x, y), "
+    "cells AS (SELECT x, y, o, sum(o) OVER (PARTITION BY x) AS r, sum(o) OVER (PARTITION BY y) AS c, sum(o) OVER () AS t FROM n), "
+    "g AS (SELECT x, y, o, unnest([[o, r * c], [r - o, r * (t - c)], [c - o, (t - r) * c], [t - r - c + o, (t - r) * (t - c)]]) AS cell, t "
+    "FROM cells WHERE o * t > r * c), "
+    "s AS (SELECT x, y, o, round(2 * sum(CASE WHEN cell[1] > 0 THEN cell[1]::DOUBLE * ln(cell[1]::DOUBLE / (cell[2]::DOUBLE / t::DOUBLE)) ELSE 0 END), 4) AS score "
+    "FROM g GROUP BY x, y, o ORDER BY score DESC, x, y LIMIT 100) "
+    "SELECT CAST(row_number() OVER (ORDER BY score DESC, x, y) AS INTEGER) AS rank, x AS first_word, y AS second_word, o AS cnt, score FROM s"
+)
+CORPUS_KEYWORDS = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, {_STOP}, {_CTOKENS}, {_KEPT_C}, "
+    "n AS (SELECT corpus, word, count(*) AS a FROM kept_c GROUP BY corpus, word), "
+    "t AS (SELECT corpus, word, a, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY corpus) AS sa, sum(a) OVER () AS total FROM n), "
+    "s AS (SELECT corpus, word, a, round(2 * (a * ln(a / (sa * ((a + b)::DOUBLE / total))) + "
+    "CASE WHEN b > 0 THEN b * ln(b / ((total - sa) * ((a + b)::DOUBLE / total))) ELSE 0 END), 4) AS score FROM t WHERE a * (total - sa) > b * sa) "
+    "SELECT corpus, CAST(row_number() OVER (PARTITION BY corpus ORDER BY score DESC, word) AS INTEGER) AS rank, word, a AS cnt, score FROM s "
+    "QUALIFY row_number() OVER (PARTITION BY corpus ORDER BY score DESC, word) <= 20"
+)
+WORD_COUNT_REGEX_JOB = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, "
+    f"tok AS (SELECT unnest(regexp_extract_all(text, '{_TOK_VT}')) AS word FROM clines WHERE corpus IN ('manuals', 'letters', 'transcripts')) "
+    "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
+)
+WORD_COUNT_STRICT_JOB = (
+    "WITH cl AS (SELECT DISTINCT count_line_id, run_id, line FROM count_lines), "
+    r"f AS (SELECT count_line_id, run_id, regexp_split_to_array(line, '[ \t\f\x0B]+') AS p FROM cl), "
+    "v AS (SELECT count_line_id, run_id, p[1] AS word, CASE WHEN p[1] <> '' AND regexp_full_match(p[2], '[+-]?[0-9]+') "
+    "THEN TRY_CAST(p[2] AS BIGINT) END AS cnt FROM f), "
+    "bad AS (SELECT run_id, min(count_line_id) AS failed_line_id FROM v WHERE cnt IS NULL GROUP BY run_id) "
+    "SELECT run_id, word, CAST(sum(cnt) AS BIGINT) AS cnt, NULL AS failed_line_id FROM v "
+    "WHERE run_id NOT IN (SELECT run_id FROM bad) GROUP BY run_id, word "
+    "UNION ALL SELECT run_id, NULL, NULL, failed_line_id FROM bad"
+)
+EXPECTED_RESULTS_FOR_RUNS = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, {_CTOKENS}, "
+    "runs AS (SELECT DISTINCT run_id, regexp_extract(argv[1], '^/data/corpora/(.*)$', 1) AS a, regexp_extract(argv[2], '^/data/corpora/(.*)$', 1) AS b, "
+    "regexp_extract(argv[3], '^/data/stop/(.*)[.]txt$', 1) AS l, TRY_CAST(argv[5] AS INTEGER) AS k FROM job_runs "
+    "WHERE job = 'topk_common_words' AND len(argv) = 5 AND regexp_full_match(argv[5], '[+-]?[0-9]+')), "
+    f"stops AS (SELECT list_name, unnest(regexp_extract_all(entry, '{_TOK_VT}')) AS word FROM stop_lines), "
+    "n AS (SELECT corpus, word, count(*) AS cnt FROM ctokens WHERE length(word) >= 5 GROUP BY corpus, word), "
+    "scored AS (SELECT run_id, k, x.word, least(x.cnt, y.cnt) AS cnt FROM runs JOIN n x ON x.corpus = a JOIN n y ON y.corpus = b AND y.word = x.word "
+    "WHERE l IN (SELECT list_name FROM stop_lines) AND NOT EXISTS (SELECT 1 FROM stops s WHERE s.list_name = l AND s.word = x.word)), "
+    "ranked AS (SELECT run_id, k, CAST(row_number() OVER (PARTITION BY run_id ORDER BY cnt DESC, word) AS INTEGER) AS rank, cnt, word FROM scored) "
+    "SELECT run_id, rank, cnt, word FROM ranked WHERE rank <= k"
+)
+RUN_WORD_COUNT_QUEUE = (
+    f"WITH {_LINES}, {_FILES}, {_CLINES}, "
+    "runs AS (SELECT DISTINCT run_id, submitted_at, argv[1] AS input, argv[2] AS output, "
+    "CASE WHEN job = 'word_count' THEN E' \\t\\n\\r\\f' ELSE argv[3] END AS sep, len(argv) = CASE WHEN job = 'word_count' THEN 2 ELSE 3 END "
+    "AND coalesce(trim(argv[1], E' \\t\\n\\r\\f\\v'), '') <> '' AND coalesce(trim(argv[2], E' \\t\\n\\r\\f\\v'), '') <> '' "
+    "AND (job = 'word_count' OR coalesce(argv[3], '') <> '') AS good FROM job_runs WHERE job IN ('word_count', 'word_count_separator')), "
+    "fed AS (SELECT *, EXISTS (SELECT 1 FROM corpus_files f WHERE '/data/corpora/' || f.corpus = input) AS has_input FROM runs), "
+    "o AS (SELECT *, CASE WHEN NOT good THEN 'bad_arguments' WHEN EXISTS (SELECT 1 FROM fed e WHERE e.good AND e.has_input AND e.output = fed.output "
+    "AND (e.submitted_at, e.run_id) < (fed.submitted_at, fed.run_id)) THEN 'output_exists' WHEN NOT has_input THEN 'no_input' ELSE 'written' END AS outcome FROM fed), "
+    "tasks AS (SELECT DISTINCT input, sep FROM o WHERE outcome = 'written'), "
+    "tok AS (SELECT input, sep, unnest(string_split(translate(text, sep, repeat(chr(1), length(sep))), chr(1))) AS word "
+    "FROM tasks JOIN clines ON '/data/corpora/' || corpus = input), "
+    "n AS (SELECT input, sep, count(DISTINCT word) AS n_words, count(*) AS n_tokens FROM tok WHERE word <> '' GROUP BY input, sep) "
+    "SELECT run_id, outcome, CASE WHEN outcome = 'written' THEN coalesce(n_words, 0) END AS n_words, "
+    "CASE WHEN outcome = 'written' THEN coalesce(n_tokens, 0) END AS n_tokens FROM o LEFT JOIN n USING (input, sep)"
+)

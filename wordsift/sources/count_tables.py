@@ -18,7 +18,7 @@ from wordsift.functions.text import (
     is_signed_decimal,
     split_count_line,
 )
-from wordsift.session import cut_lineage
+from wordsift.session import broadcast_if_small, cut_lineage
 from wordsift.sources.corpus import drop_copies
 
 
@@ -81,6 +81,35 @@ def scan_word_counts(count_lines: DataFrame, strict: bool = False) -> DataFrame:
     return parsed
 
 
+def _word_totals(parsed: DataFrame) -> DataFrame:
+    """``run_id, word, cnt`` summed per word; a total beyond 64 bits is NULL."""
+    total = F.sum(F.col("cnt").cast("decimal(38,0)")).try_cast("bigint")
+    return parsed.groupBy("run_id", "word").agg(total.alias("cnt"))
+
+
+def load_count_tables(count_lines: DataFrame) -> DataFrame:
+    """Every saved table, whole or not at all: ``run_id, word, cnt, failed_line_id``.
+
+    A table with an invalid line gives a single row that names the first one (its
+    lowest id) and none of its counts; the other tables are not affected.
+    """
+    parsed = cut_lineage(parse_count_lines(dedupe_count_lines(count_lines)).select("count_line_id", "run_id", "word", "cnt", "valid"))
+    failed = cut_lineage(parsed.where("not valid").groupBy("run_id").agg(F.min("count_line_id").alias("failed_line_id")))
+    whole = _word_totals(parsed.join(broadcast_if_small(failed), "run_id", "left_anti"))
+    none = [F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("cnt")]
+    return whole.withColumn("failed_line_id", F.lit(None).cast("bigint")).unionByName(failed.select("run_id", *none, "failed_line_id"))
+
+
+def save_count_table(count_lines: DataFrame, run_id: int, out_dir: str) -> DataFrame:
+    """Load the saved table of one run for reuse: write its ``word, cnt`` into a new folder and return them.
+
+    Raises :class:`InvalidCountLine`, which names the first invalid line, before anything is written.
+    """
+    parsed = scan_word_counts(count_lines.where(F.col("run_id") == run_id), strict=True)
+    _word_totals(parsed).select("word", "cnt").write.mode("errorifexists").parquet(out_dir)
+    return count_lines.sparkSession.read.schema("word STRING, cnt BIGINT").parquet(out_dir)
+
+
 def valid_counts(count_lines: DataFrame) -> DataFrame:
     """``run_id, word, cnt`` of the valid lines, each ``count_line_id`` once."""
     parsed = parse_count_lines(dedupe_count_lines(count_lines))

@@ -65,6 +65,16 @@ def write_lines(lines: DataFrame, out_dir: str, single_file: bool = False) -> No
     out.write.mode("errorifexists").text(out_dir)
 
 
+def write_lines_by(lines: DataFrame, folder_by: str, order_by: str, out_dir: str) -> None:
+    """Write the column ``line`` into one folder per value of ``folder_by``, ordered by ``order_by``.
+
+    Ranges of both columns are dealt to tasks: a large folder gets several part
+    files, whose names follow the order, and small ones share a task.
+    """
+    placed = lines.repartitionByRange(folder_by, order_by).sortWithinPartitions(folder_by, order_by)
+    placed.select(folder_by, F.col("line").alias("value")).write.mode("errorifexists").partitionBy(folder_by).text(out_dir)
+
+
 def sink_word_counts(counts: DataFrame, out_dir: str, sort: bool = False) -> None:
     """Write ``word<TAB>cnt`` lines; with ``sort`` the part files follow word order."""
     df = counts.orderBy("word") if sort else counts
