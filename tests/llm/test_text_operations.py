@@ -118,24 +118,79 @@ def test_similarity_join_matches_all_pairs(spark, monkeypatch):
 
 
 def test_recurring_line_templates_are_dropped(spark):
-    data = [(i, f"text number {'abcde'[i]} differs in one word\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(5)]
+    data = [(i, f"text number {'abcdefghi'[i]} differs in one word\nPage {i} of 90, printed 2020-01-0{i}\nshort", "") for i in range(9)]
     data += [(i + 10, t, s) for i, t, s in ODD]
     data += [(i + 20, f"{i} {i + 3} 17 {i * i}\ntotal {i} of 9", "") for i in range(5)]
     got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
     assert got[0].text == data[0][1]
-    assert [got[i].text for i in range(1, 5)] == [""] * 4
-    assert all(got[i].text == t for i, t, _ in data[5:-4])
+    assert [got[i].text for i in range(1, 9)] == [""] * 8
+    assert all(got[i].text == t for i, t, _ in data[9:-4])
     assert [got[i].text for i, _, _ in data[-4:]] == [t.split("\n")[0] for _, t, _ in data[-4:]]  # rows of figures are no boilerplate
 
 
-def test_fields_of_plain_words_vary_within_a_template(spark):
+def test_fields_of_plain_words_need_many_values(spark):
     # made-up names; one of them is far more common than the others
-    names = ["Alice", "Alice", "Alice", "Bob", "Carol", "Dora"]
-    places = ["news", "news", "sports", "news", "travel", "news"]
-    texts = [f"Posted by {n} in the {p} section\n{n} wrote this for our readers\nown {i * 'x'}y line {n * 2} of {i * 'z'}q text" for i, (n, p) in enumerate(zip(names, places, strict=True))]
+    names = ["Alice"] * 9 + ["Bob", "Carol", "Dora", "Emil", "Fay", "Gus", "Hal", "Ida", "Jo"]
+    texts = [f"Posted by {n} in the news section\nown {i * 'x'}y line {n * 2} of {i * 'z'}q text" for i, n in enumerate(names)]
     got = rows(template_lines.drop_shared_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)), "doc_id")
     assert got[0].text == texts[0]
-    assert [got[i].text for i in range(1, 6)] == [t.split("\n")[2] for t in texts[1:]]
+    assert [got[i].text for i in range(1, 18)] == [t.split("\n")[1] for t in texts[1:]]
+
+
+def test_lines_that_differ_in_a_telling_word_stay(spark):
+    doses = [f"Take two tablets of {drug} every morning with water" for drug in ("aspirin", "warfarin")]
+    said = [f"He said {word}" for word in ("yes", "no", "maybe", "so", "it", "that", "this", "nothing", "much", "more")]
+    data = [(i, t, "") for i, t in enumerate(doses + said)]
+    got = rows(template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS)), "doc_id")
+    assert {i: r.text for i, r in got.items()} == {i: t for i, t, _ in data}
+
+
+def test_dropped_lines_equal_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(template_lines, "FIELD_VALUES", 3)
+    random.seed(12)
+    words = ["red", "green", "blue", "seven", "a", "7", "x9", "ü", "--"]
+    lines = [["the colour of the", "is"], ["a", "day"], ["we sailed to", "with them"], ["7", "7"], ["--", "--"], ["see page", "of"]]
+    texts = []
+    for _ in range(120):
+        chosen = [random.choice(lines) for _ in range(random.randint(0, 6))]
+        texts.append("\n".join(f"{a} {random.choice(words)}  {b}" if random.random() < 0.7 else f"{random.random()} own" for a, b in chosen))
+    data = [(i, t, "") for i, t in enumerate(texts)] + [(7, texts[7], ""), (7, texts[8], ""), (None, texts[3], "")]
+
+    def plain(line):
+        return tuple("0" if re.search("[0-9@]", t) else t for t in line.lower().split())
+
+    def chars(template):
+        return len("".join(template).replace("0", "")) if re.search(r"[^\W\d_]", "".join(template)) else 0
+
+    every = {plain(line) for i, t, _ in data if i is not None for line in t.split("\n")}
+    values = collections.defaultdict(set)
+    for template in every:
+        if chars(template) > template_lines.EVIDENCE:
+            for k, word in enumerate(template):
+                if word != "0" and chars(template) - len(word) > template_lines.EVIDENCE:
+                    values[template[:k] + (None,) + template[k + 1 :]].add(word)
+    held, size = collections.defaultdict(set), {}
+
+    def templates(line):
+        template = plain(line)
+        size[template] = chars(template)
+        fields = [template[:k] + (None,) + template[k + 1 :] for k in range(len(template))]
+        fields = [(f, w) for f, w in zip(fields, template, strict=True) if w in values[f] and len(values[f]) >= 3]
+        size.update({f: chars(template) - len(w) - template_lines.EVIDENCE for f, w in fields})
+        return [template, *(f for f, _ in fields)]
+
+    for i, t, _ in data:
+        for line in t.split("\n") if i is not None else []:
+            for template in templates(line):
+                held[template].add(i)
+
+    def stays(i, line):
+        return not any(size[t] * (len(held[t]) - 1) >= template_lines.EVIDENCE and size[t] > 0 and i != min(held[t]) for t in templates(line))
+
+    wanted = [(i, "\n".join(line for line in t.split("\n") if i is None or stays(i, line))) for i, t, _ in data]
+    got = template_lines.drop_shared_lines(spark.createDataFrame(data, DOCS).selectExpr("*", "'x' as lines", "'y' as _dropped", "1 as key"))
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(wanted, key=str)
+    assert sum(a != b[1] for (_, a), b in zip(wanted, data, strict=True)) > 50
 
 
 def test_two_documents_are_enough_for_a_long_line(spark):

@@ -1,12 +1,14 @@
 """Dropping lines that many documents share, found with a log-template tree.
 
 Like log lines, boilerplate repeats with small changes: numbers, dates, names.
-Tokens that hold digits or an address count as one wildcard from the start.
-Fields that are plain words are found by comparing lines: each line belongs to
-two leaves of a tree, by its number of tokens and its leading or its trailing
-tokens.  Within a leaf, the parts of a line that far fewer lines share than
-most of its parts become wildcards, too.
-Templates found in several documents are dropped everywhere but in the first.
+Tokens with a digit or an at-sign count as one wildcard from the start.  A plain
+word becomes a wildcard only if the rest of its line occurs with many different
+words in its place.  To find such lines without comparing all, a tree sorts them
+into leaves by their number of tokens and their leading or trailing tokens; only
+lines of well-filled leaves are tried with each word left out.
+
+Whether a template recurs by chance depends on what it says: the longer it is,
+the fewer documents suffice.  The rule is the same for lines of all lengths.
 """
 
 from __future__ import annotations
@@ -14,101 +16,116 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.session import broadcast_if_small, cut_lineage
+from wordsift.session import broadcast_if_small, cut_lineage, fresh_dir
 
-#: Leading or trailing tokens that choose a leaf.
-DEPTH = 2
+#: Leading or trailing tokens that choose a leaf; lines of fewer than twice as many use half of theirs.
+DEPTH = 3
 
-#: Parts that a line is compared by: single tokens in lines of up to so many, else runs of equal length.
-PARTS = 8
+#: Different words that must occur in one place before it counts as a field.
+FIELD_VALUES = 8
 
-#: Characters from which on a line is long: two documents hardly share it by chance.
-LONG = 40
+#: Characters that the repetitions of a template must show in all; a field costs as many.
+EVIDENCE = 18
 
-#: Hash of a part that holds nothing but wildcards.
-_WILD = 42
+_LINES = "doc_id bigint, key bigint, line int, template bigint, chars int, text string"
 
 
 def generalised(line: Column) -> Column:
-    """The line in lower case with each token that holds a digit or an at-sign as ``*`` and single spaces."""
+    """The line in lower case with each token that holds a digit or an at-sign as ``0`` and single spaces."""
     # most lines hold nothing to mask: one look for it is far cheaper than a replacement
     lower = F.lower(line)
-    masked = F.when(lower.rlike("[0-9@]"), F.regexp_replace(lower, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", "*")).otherwise(lower)
-    return F.trim(F.regexp_replace(masked, r"\s{2,}|[\t\r\f\x0B]", " "))
+    masked = F.when(lower.rlike("[0-9@]"), F.regexp_replace(lower, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", "0")).otherwise(lower)
+    uneven = F.contains(masked, F.lit("  "))
+    for other in "\t\r\f\x0b":
+        uneven = uneven | F.contains(masked, F.lit(other))
+    return F.trim(F.when(uneven, F.regexp_replace(masked, r"\s+", " ")).otherwise(masked))
+
+
+def _characters(text: Column) -> Column:
+    """How many characters a generalised text has besides spaces and wildcards."""
+    return F.length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("0"), F.lit("")))
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """Per document its lines' places in the tree: ``doc_id``, ``line``, ``template``, ``long``, ``leaves`` and ``parts``.
+    """Every line of every document: ``doc_id``, ``key`` of its text, ``line``, ``template``, ``chars`` and ``text``.
 
-    ``template`` hashes the whole generalised line, ``long`` tells whether it has
-    at least ``LONG`` characters, ``leaves`` the number of tokens
-    with the leading and with the trailing ones, ``parts`` each part of the line.
-    Lines without a fixed word, such as rows of figures, cannot tell boilerplate
-    from text: their template is null.
+    ``template`` hashes the generalised line.  ``chars`` counts its characters besides
+    spaces and wildcards; it is 0 for lines without letters, such as rows of figures.
+    ``text`` is the generalised line if it says enough to have a field, else null.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("doc_id", "line", generalised(F.col("text")).alias("text"))
-    lines = lines.withColumn("tokens", F.split("text", " ")).withColumn("n", F.size("tokens"))
-    width = F.ceil(F.col("n") / PARTS).cast("int")
-    slices = [F.slice("tokens", width * p + 1, width) for p in range(PARTS)]
-    parts = [F.when(F.contains("text", F.lit("*")), F.hash(F.array_remove(s, "*"))).otherwise(F.hash(s)) for s in slices]
-    leaves = [F.xxhash64("n", F.lit(side), F.substring_index("text", " ", side * DEPTH)) for side in (1, -1)]
-    # no filter here: it would be pushed below and generalise every line a second time
-    return lines.select(
-        "doc_id",
-        "line",
-        F.when(F.col("text").rlike(r"\p{L}"), F.xxhash64("text", F.lit(1))).alias("template"),
-        (F.length("text") >= LONG).alias("long"),
-        F.array(*leaves).alias("leaves"),
-        F.array(*parts).alias("parts"),
-    )
-
-
-def varied_templates(placed: DataFrame) -> DataFrame:
-    """Further templates of lines, with wildcards for words that vary: ``template`` and ``varied``.
-
-    A part is fixed if as many lines of the leaf share it as share two thirds of
-    the line's parts.  So lines of one varied template agree in two thirds of
-    their parts at least, wherever the others are and however often each occurs.
-    """
-    # one row per different line, so that a very common line weighs no more than others
-    placed = placed.select("template", F.explode("leaves").alias("leaf"), "parts")
-    leaves = placed.select("leaf", "template").distinct().groupBy("leaf").count().where("count > 1").select("leaf")
-    lines = cut_lineage(placed.join(broadcast_if_small(cut_lineage(leaves)), "leaf").distinct())
-    parts = lines.select("leaf", "template", F.posexplode("parts").alias("part", "value")).where(F.col("value") != _WILD)
-    counts = cut_lineage(parts.groupBy("leaf", "part", "value").agg(F.count("*").alias("n")))
-    counted = parts.join(counts, ["leaf", "part", "value"]).groupBy("leaf", "template").agg(F.collect_list(F.struct("n", "part", "value")).alias("parts"))
-    ranked = counted.withColumn("parts", F.sort_array("parts", asc=False))
-    size = F.size("parts")
-    level = F.element_at("parts", (size - F.floor(size / 3)).cast("int"))["n"]
-    ranked = ranked.withColumn("level", level)
-    fixed = F.filter("parts", lambda p: p["n"] >= F.col("level"))
-    fixed = F.sort_array(F.transform(fixed, lambda p: F.struct(p["part"], p["value"])))
-    return ranked.select("template", F.xxhash64("leaf", fixed).alias("varied"))
-
-
-def drop_shared_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
+    lines = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.withColumn("text", generalised(F.col("text")))
+    lines = lines.withColumn("chars", F.when(F.col("text").rlike(r"\p{L}"), _characters(F.col("text"))).otherwise(0))
+    return lines.select("doc_id", "key", "line", F.xxhash64("text").alias("template"), "chars", F.when(F.col("chars") > EVIDENCE, F.col("text")).alias("text"))
+
+
+def _leaves(text: Column) -> Column:
+    """The two leaves of a line; whichever word is left out, one of them stays the same."""
+    n = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    depth = F.least(F.lit(DEPTH), F.floor(n / 2)).cast("int")
+    return F.array(*[F.xxhash64(n, F.lit(side), F.call_function("substring_index", text, F.lit(" "), depth * side)) for side in (1, -1)])
+
+
+def field_templates(lines: DataFrame) -> DataFrame:
+    """Templates with a field: ``template`` of a line, ``varied`` for the line without one word, and its ``chars``."""
+    lines = lines.where("text is not null")
+    full = lines.select(F.explode(_leaves(F.col("text"))).alias("leaf")).groupBy("leaf").count().where(F.col("count") >= FIELD_VALUES)
+    full = broadcast_if_small(cut_lineage(full.select("leaf")))
+    tried = lines.select("template", "chars", "text", F.explode(_leaves(F.col("text"))).alias("leaf")).join(full, "leaf", "left_semi")
+    tried = cut_lineage(tried.select("template", "chars", "text").distinct())
+
+    tokens = F.transform(F.split("text", " "), lambda t, i: F.struct(t.alias("token"), F.xxhash64(t, i).alias("hash")))
+    whole = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda total, t: total.bitwiseXOR(t["hash"]))
+    parts = tried.select("template", "chars", tokens.alias("tokens")).withColumn("whole", whole).withColumn("n", F.size("tokens"))
+    parts = parts.select("template", "chars", "whole", "n", F.posexplode("tokens").alias("place", "part")).where("part.token != '0'")
+    left = F.col("chars") - _characters(F.col("part.token"))
+    varied = F.xxhash64(F.col("whole").bitwiseXOR(F.col("part.hash")), "n", "place")
+    parts = parts.select("template", varied.alias("varied"), left.alias("chars")).where(F.col("chars") > EVIDENCE)
+    fields = cut_lineage(parts.groupBy("varied").count().where(F.col("count") >= FIELD_VALUES).select("varied"))
+    return cut_lineage(parts.join(broadcast_if_small(fields), "varied", "left_semi"))
+
+
+def _recurring(held: DataFrame, chars: Column) -> DataFrame:
+    """Templates that occur in more documents than chance explains, each with its ``first`` document."""
+    held = held.select("template", "doc_id", "chars").distinct()
+    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.first("chars").alias("chars"))
+    # written first, so that the join can split a template that very many lines share, or broadcast few templates
+    return broadcast_if_small(cut_lineage(shared.where(chars * (F.col("n") - 1) >= EVIDENCE).select("template", "first")))
+
+
+def drop_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with lines of recurring templates taken out of ``text``, and ``n_dropped``.
 
-    A template recurs if at least ``min_documents`` documents hold it, or two if its
-    lines are long; they stay in the document with the smallest doc_id.  A template repeated within one
-    document only is left alone, and so are rows of figures.  Null texts stay null with 0 lines dropped.  Rows
-    with a null doc_id stay as they are; doc_ids are expected to be unique.
+    A template recurs if its characters, times the documents that hold it beyond the
+    first, reach ``EVIDENCE``: two documents suffice for a sentence, four for
+    ``Read more``.  A field takes ``EVIDENCE`` characters off.  Recurring lines stay in
+    the document with the smallest doc_id.  Lines repeated within one document only
+    are left alone, and so are lines without letters, such as rows of figures.
+
+    Null texts stay null with 0 lines dropped.  Rows with a null doc_id stay as
+    they are.  Rows that repeat a doc_id count as one document.  A column named
+    ``n_dropped`` is replaced; any other names may occur.
     """
-    placed = cut_lineage(line_templates(docs.where("doc_id is not null"))).where("template is not null")
-    varied = broadcast_if_small(cut_lineage(varied_templates(placed)))
-    placed = placed.select("doc_id", "line", "template", "long")
-    placed = placed.unionByName(placed.join(varied, "template").select("doc_id", "line", F.col("varied").alias("template"), "long"))
-    held = placed.groupBy("template", "doc_id").agg(F.min("long").alias("long"))
-    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.min("long").alias("long"))
-    # written first, so that the join can split a template that very many lines share, or broadcast few templates
-    enough = (F.col("n") >= min_documents) | (F.col("long") & (F.col("n") >= 2))
-    shared = cut_lineage(shared.where(enough).select("template", "first"))
-    dropped = placed.join(shared, "template").where("doc_id != first")
-    dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
-
-    joined = docs.join(dropped, "doc_id", "left").select(*[docs[c] for c in docs.columns if c != "n_dropped"], "_dropped")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    n = F.coalesce(F.size("_dropped"), F.lit(0))
-    return joined.withColumn("n_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(n)).withColumn("text", text).drop("_dropped")
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "line-templates")
+    line_templates(docs.where("doc_id is not null").select("doc_id", "text")).write.parquet(path)
+    lines = spark.read.schema(_LINES).parquet(path)
+    plain = lines.where("chars > 0").select("doc_id", "key", "line", "template", "chars")
+    fields = broadcast_if_small(field_templates(lines))
+    varied = plain.drop("chars").join(fields, "template").select("doc_id", "key", "line", F.col("varied").alias("template"), "chars")
+    found = []
+    for placed, chars in ((plain, F.col("chars")), (varied, F.col("chars") - EVIDENCE)):
+        found.append(placed.join(_recurring(placed, chars), "template").where("doc_id != first").select("doc_id", "key", "line"))
+    dropped = found[0].unionByName(found[1]).groupBy("doc_id", "key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    dropped = broadcast_if_small(cut_lineage(dropped))
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_dropped"]).alias("row"))  # no name can clash
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("key"))
+    joined = rows.join(dropped, same, "left").select("row", "lines")
+    joined = joined.withColumn("pieces", F.when(F.col("lines").isNotNull(), F.split("row.text", "\n")))
+    joined = joined.withColumn("ends", F.concat(F.array(F.lit(-1)), "lines", F.array(F.size("pieces"))))
+    # what stands between one dropped line and the next, so that time does not grow with their product
+    stretches = F.transform(F.slice("ends", F.lit(2), F.size("ends")), lambda end, i: F.struct(F.get("ends", i).alias("after"), end.alias("end")))
+    kept = F.flatten(F.transform(stretches, lambda s: F.slice("pieces", s["after"] + 2, s["end"] - s["after"] - 1)))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_dropped"]
+    return joined.select(*columns, F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_dropped"))
