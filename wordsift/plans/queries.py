@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.text import DEFAULT_DELIMITERS, WHITESPACE, WHITESPACE_VT
 from wordsift.operators import approx as approx_ops
-from wordsift.operators import associations, word_index
+from wordsift.operators import associations, bursts, word_index
 from wordsift.operators import compare as compare_ops
 from wordsift.operators import counting as count_ops
 from wordsift.operators import profiles as profile_ops
 from wordsift.operators import ranking as rank_ops
 from wordsift.operators import runs as run_ops
+from wordsift.operators.align import diff_results_aligned as align_results
 from wordsift.operators.classifier import classify_files
+from wordsift.operators.spelling import spelling_variants as find_variants
 from wordsift.operators.tokenize import filter_min_length as min_length_filter
+from wordsift.operators.tokenize import tokenize_regex as whitespace_tokens
 from wordsift.plans import pipelines as P
 from wordsift.plans import run_queue, runs_history
 from wordsift.plans.jobs import count_words, count_words_by_pattern, rank_common_words
 from wordsift.session import cut_lineage, fresh_dir
 from wordsift.sources import count_tables
 from wordsift.sources.corpus import corpus_file_map, corpus_lines, dedupe_lines, tagged_lines
+from wordsift.sources.posts import current_posts
 from wordsift.sources.stoplists import load_stopword_files as stop_files
 from wordsift.sources.stoplists import load_stopwords as stop_list
 from wordsift.sources.tables import Tables
@@ -358,6 +362,17 @@ def corpus_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return associations.corpus_keywords(counts, KEYWORD_K)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare words one typing slip away from a much more frequent word."""
+    return find_variants(count_ops.word_count(P.corpus_tokens(_t(spark, folder), keep=[])))
+
+
+def bursting_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the posts that suddenly become frequent for some hours."""
+    posts = current_posts(_t(spark, folder).post_changes).select("text", "written_at")
+    return bursts.bursting_words(bursts.hourly_counts(whitespace_tokens(posts, with_pos=False)))
+
+
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Number of files of each corpus containing each word."""
     return profile_ops.document_frequency(P.corpus_tokens(_t(spark, folder), keep=["corpus", "file_id"], copies=True))
@@ -521,6 +536,11 @@ def diff_results_exact(spark: SparkSession, folder: str) -> DataFrame:
     return compare_ops.diff_results_exact(_t(spark, folder).result_lines)
 
 
+def diff_results_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """Result lines without a counterpart in the other file, after aligning the two."""
+    return align_results(_t(spark, folder).result_lines)
+
+
 def grade_result_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail verdict per checked run."""
     return compare_ops.grade_result_runs(_t(spark, folder).result_lines)

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "stop_lines": "entry_id BIGINT, list_name STRING, line_no INT, entry STRING",
     "count_lines": "count_line_id BIGINT, run_id BIGINT, part_file STRING, line STRING, written_at TIMESTAMP_NTZ",
     "result_lines": "result_line_id BIGINT, run_id BIGINT, side STRING, line_no BIGINT, line STRING",
+    "post_changes": "change_id BIGINT, post_id BIGINT, version BIGINT, action STRING, corpus STRING, text STRING, "
+    "written_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ",
     "job_runs": "run_id BIGINT, job STRING, argv ARRAY<STRING>, submitted_at TIMESTAMP_NTZ, "
     "finished_at TIMESTAMP_NTZ, status STRING, restart_of BIGINT",
 }
@@ -64,3 +66,7 @@ class Tables:
     @property
     def job_runs(self) -> DataFrame:
         return self.read("job_runs")
+
+    @property
+    def post_changes(self) -> DataFrame:
+        return self.read("post_changes")
