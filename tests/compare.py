@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["text_lines", "corpus_files", "stop_lines", "count_lines", "result_lines", "job_runs"]
+TABLES = ["text_lines", "corpus_files", "stop_lines", "count_lines", "result_lines", "job_runs", "post_changes"]
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:

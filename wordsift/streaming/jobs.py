@@ -6,35 +6,34 @@ folder; Spark's file source picks up new files in arrival order.  Every job
 * drops re-delivered lines by ``line_id`` in Spark's state store (RocksDB
   keeps the state on local disk, changelogged to the checkpoint, so it can
   exceed memory and survives executor loss),
-* keeps its aggregates in streaming state, emitted in ``update`` mode,
-* writes each micro-batch's changed rows to a :class:`ChangelogTable`
-  through ``foreachBatch``, idempotently per batch id,
+* keeps its counts in streaming state, which is also where they are read from:
+  a result is the state as of the last finished batch, and nothing is stored twice,
 * keeps its progress in a checkpoint folder, so a stopped job resumes where
   it left off without losing or double-counting lines.
 
 Lateness (windowed jobs): a line is late when it has no writing time or
 arrived more than the allowed delay after it was written.  Late lines are
-dropped from the counts, and their number is kept with the table.  The
+dropped from the counts, and their number is kept with them.  The
 watermark follows the arrival times and bounds window and deduplication state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordsift.functions.text import WHITESPACE_VT, code_points, split_tokens
 from wordsift.functions.time import instant_to_ntz, ntz_to_instant
-from wordsift.operators.counting import common_words
-from wordsift.operators.ranking import count_order, top_k_per_group
+from wordsift.operators.counting import common_words, count_by_source
+from wordsift.operators.ranking import count_order, top_k_per_group, top_k_words
 from wordsift.operators.tokenize import keep_words, remove_stopwords, tokenize
 from wordsift.session import broadcast_if_small
 from wordsift.sources.corpus import corpus_file_map
 from wordsift.sources.tables import TABLE_SCHEMAS
-from wordsift.streaming.tables import ChangelogTable
 
 # Landing files have the layout of the line table.
 LINE_SCHEMA = TABLE_SCHEMAS["text_lines"]
@@ -65,10 +64,10 @@ def lateness(max_delay_seconds: int) -> F.Column:
 
 @dataclass
 class StreamRun:
-    """A started streaming job and the table it maintains."""
+    """A started streaming job; ``result`` reads what it has counted up to its last finished batch."""
 
     query: StreamingQuery
-    table: ChangelogTable
+    result: Callable[[], DataFrame]
 
     def finish(self) -> None:
         """Wait until all currently available input is processed, then stop."""
@@ -76,20 +75,20 @@ class StreamRun:
         self.query.stop()
 
 
-def _start(
-    updates: DataFrame, table: ChangelogTable, checkpoint: str, name: str, available_now: bool
-) -> StreamRun:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return StreamRun(writer.start(), table)
+def counted_so_far(spark: SparkSession, checkpoint: str, values: str) -> DataFrame:
+    """The keys and ``values`` (as ``name:type,...``) of a job's counts, read from its checkpoint."""
+    # operators are numbered from the end of the plan, where the counts are
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    return state.select("key.*", F.col("value").cast(f"struct<{values}>").alias("value")).select("*", "value.*").drop("value")
+
+
+def start_counting(
+    counts: DataFrame, checkpoint: str, name: str, available_now: bool, closed_dir: str | None = None
+) -> StreamingQuery:
+    """Start a job that keeps ``counts`` in its state; with ``closed_dir``, closed windows move there."""
+    writer = counts.writeStream.outputMode("append" if closed_dir else "update").option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.format("parquet").option("path", closed_dir) if closed_dir else writer.format("noop")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -100,14 +99,14 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_word_count(
-    spark: SparkSession, landing: str, checkpoint: str, table_dir: str, available_now: bool = True,
+    spark: SparkSession, landing: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Running word counts of a line stream, kept in a keyed table by word."""
+    """Running word counts of a line stream: ``word, cnt``."""
     use_rocksdb_state(spark)
-    lines = read_line_stream(spark, landing, max_files_per_trigger)
-    table = ChangelogTable(spark, table_dir, ["word"])
-    return _start(running_word_counts(lines), table, checkpoint, "word_count", available_now)
+    counts = running_word_counts(read_line_stream(spark, landing, max_files_per_trigger))
+    query = start_counting(counts, checkpoint, "word_count", available_now)
+    return StreamRun(query, lambda: counted_so_far(spark, checkpoint, "cnt:bigint"))
 
 
 def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords: DataFrame | None = None,
@@ -118,7 +117,7 @@ def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords:
 
     Progress follows the arrival times, so a line dated in the future cannot make
     on-time lines count as late.  An hour of writing is spread over the hours in
-    which its lines arrived; ``HourlyTable`` adds them up.
+    which its lines arrived; ``hourly_totals`` adds them up.
 
     With ``stopwords`` (and ``min_len``), only long non-stop words are counted.
     """
@@ -140,33 +139,38 @@ def windowed_counts(lines: DataFrame, max_delay_seconds: int = 7200, stopwords:
     return counts.select(instant_to_ntz(F.col("w.start")).alias("arrived_hour"), "window_start", "word", "cnt")
 
 
-class HourlyTable(ChangelogTable):
-    """Counts per hour of arrival and of writing, read as totals per hour of writing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, ["arrived_hour", "window_start", "word"])
+def hourly_totals(counts: DataFrame) -> DataFrame:
+    """``window_start, word, cnt``: windowed counts added up over the hours of arrival."""
+    return counts.where("word is not null").groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
-    def current(self) -> DataFrame | None:
-        rows = super().current()
-        return None if rows is None else rows.where("word is not null").groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
-    def late_lines(self) -> int:
-        """Late lines dropped since the job first ran, each line once."""
-        rows = super().current()
-        return 0 if rows is None else rows.where("word is null").agg(F.sum("cnt")).first()[0] or 0
+def late_lines(counts: DataFrame) -> int:
+    """Late lines dropped since the job first ran, each line once."""
+    return counts.where("word is null").agg(F.sum("cnt")).first()[0] or 0
 
 
 def start_windowed_word_count(
-    spark: SparkSession, landing: str, checkpoint: str, table_dir: str, max_delay_seconds: int = 7200,
+    spark: SparkSession, landing: str, checkpoint: str, closed_dir: str, max_delay_seconds: int = 7200,
     stopwords: DataFrame | None = None, min_len: int | None = None, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Hourly word counts of a line stream, kept in a table keyed by (window_start, word)."""
+    """Word counts per hour of arrival and of writing: ``arrived_hour, window_start, word, cnt``.
+
+    Hours of arrival that can no longer change leave the state for the folder
+    ``closed_dir``, so the state covers a few hours however long the job runs.
+    The result holds both.
+    """
     use_rocksdb_state(spark)
     lines = read_line_stream(spark, landing, max_files_per_trigger)
-    table = HourlyTable(spark, table_dir)
     counts = windowed_counts(lines, max_delay_seconds, stopwords, min_len)
-    return _start(counts, table, checkpoint, "windowed_word_count", available_now)
+    query = start_counting(counts, checkpoint, "windowed_word_count", available_now, closed_dir)
+
+    def result() -> DataFrame:
+        running = counted_so_far(spark, checkpoint, "cnt:bigint")
+        running = running.select(instant_to_ntz(F.col("window.start")).alias("arrived_hour"), "window_start", "word", "cnt")
+        return running.unionByName(spark.read.schema(running.schema).parquet(closed_dir))
+
+    return StreamRun(query, result)
 
 
 def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
@@ -179,7 +183,6 @@ def start_topk_common_words(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    table_dir: str,
     corpus_files: DataFrame,
     stopwords: DataFrame,
     corpus_a: str,
@@ -189,12 +192,9 @@ def start_topk_common_words(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Per-source counts of two corpora's kept words, and the top-k common words after every batch.
+    """The top-k common words of two corpora while their lines arrive: ``cnt, word``.
 
-    The keyed table (``word, cnt_a, cnt_b``) lives in ``table_dir/counts``, the
-    ranking after each batch beside it (see ``latest_topk``).  Scores
-    only grow, so the new top-k is the top-k of the previous top-k and the
-    words this batch changed: each batch costs its own updates plus k rows.
+    The state keeps both counts of each word; the ranking is made when it is read.
     """
     use_rocksdb_state(spark)
     lines = read_line_stream(spark, landing, max_files_per_trigger)
@@ -204,41 +204,9 @@ def start_topk_common_words(
         F.when(F.col("corpus") == corpus_a, F.lit(1)).otherwise(F.lit(2)).alias("src"), "text"
     )
     kept = keep_words(tokenize(tagged, WHITESPACE_VT, keep=["src"], with_pos=False), stopwords, min_len)
-    per_source = kept.groupBy("word").agg(
-        F.count_if(F.col("src") == 1).alias("cnt_a"), F.count_if(F.col("src") != 1).alias("cnt_b")
-    )
-    table = ChangelogTable(spark, f"{table_dir.rstrip('/')}/counts", ["word"])
-    topk = topk_table(spark, table_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        # Read the written updates back instead of the batch itself, so the
-        # stateful part of the plan runs once per batch.
-        candidates = changed = common_words(spark.read.parquet(table.batch_path(batch_id)))
-        if batch_id:
-            before = spark.read.parquet(topk.batch_path(batch_id - 1)).select("word", "cnt")
-            candidates = before.join(changed, "word", "left_anti").unionByName(changed)
-        top = candidates.orderBy(*count_order()).limit(max(k, 0))
-        # The window runs over the k rows left by the limit.
-        rank = F.row_number().over(Window.orderBy(*count_order()))
-        topk.write_batch(top.select(rank.alias("rank"), "cnt", "word"), batch_id)
-
-    writer = (
-        per_source.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .queryName("topk_common_words")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return StreamRun(writer.start(), table)
-
-
-def topk_table(spark: SparkSession, table_dir: str) -> ChangelogTable:
-    """The ranking kept by a streaming common-words job; every batch writes all its ranks."""
-    return ChangelogTable(spark, f"{table_dir.rstrip('/')}/topk", ["rank"])
+    query = start_counting(count_by_source(kept), checkpoint, "topk_common_words", available_now)
 
+    def result() -> DataFrame:
+        return top_k_words(common_words(counted_so_far(spark, checkpoint, "cnt_a:bigint,cnt_b:bigint")), k)
 
-def latest_topk(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The top-k as of the most recent batch of a streaming common-words job."""
-    rows = topk_table(spark, table_dir).current()
-    return None if rows is None else rows.select("cnt", "word")
+    return StreamRun(query, result)
