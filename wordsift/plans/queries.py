@@ -22,6 +22,7 @@ from wordsift.operators import ranking as rank_ops
 from wordsift.operators import runs as run_ops
 from wordsift.operators.align import diff_results_aligned as align_results
 from wordsift.operators.classifier import classify_files
+from wordsift.operators.passages import repeated_passages as find_passages
 from wordsift.operators.spelling import spelling_variants as find_variants
 from wordsift.operators.tokenize import filter_min_length as min_length_filter
 from wordsift.operators.tokenize import tokenize_regex as whitespace_tokens
@@ -373,6 +374,11 @@ def bursting_words(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.bursting_words(bursts.hourly_counts(whitespace_tokens(posts, with_pos=False)))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of eight words and more that posts repeat word for word."""
+    return find_passages(current_posts(_t(spark, folder).post_changes))
+
+
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Number of files of each corpus containing each word."""
     return profile_ops.document_frequency(P.corpus_tokens(_t(spark, folder), keep=["corpus", "file_id"], copies=True))
