@@ -257,6 +257,29 @@ def test_secret_cues_in_usual_spellings(cue):
     assert pii.find_spans(f"\u0130 {cue}abcdefghij", pii._cues()) == [(2 + len(cue), 12 + len(cue), "secret")]
 
 
+# Made-up credentials and the account number that the standard itself gives as an example.
+@pytest.mark.parametrize(
+    "before, found, after, kind",
+    [
+        ("password=", "hunter2", " ok", "secret"),
+        ("pwd=", "abcdefghijk", "", "secret"),
+        ("'secret_key': '", "two words", "'}", "secret"),
+        ('password="', "a b; c", '" x', "secret"),
+        ('password="', "unclosed", " x", "secret"),
+        ("Authorization: Bearer ", "ab.cd-ef", "\n", "secret"),
+        ("key ", "AKIA" + "AB12" * 4, ".", "secret"),
+        ("-----BEGIN RSA PRIVATE KEY-----", "\nMIIabc+/=\nxyz\n", "-----END RSA PRIVATE KEY-----", "secret"),
+        ("to ", "GB82 WEST 1234 5698 7654 32", ", please", "iban"),
+        ("to ", "GB82WEST12345698765432", "", "iban"),
+        ("to GB83 WEST 1234 5698 7654 32", "", "", None),
+        ("a bearer of news, AKIA, no password", "", "", None),
+    ],
+)
+def test_secrets_and_accounts(before, found, after, kind):
+    spans = [s for s in pii.find_spans(before + found + after, pii._cues()) if s[2] not in pii.BASE_KINDS]
+    assert spans == ([(len(before), len(before) + len(found), kind)] if kind else [])
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     # made-up credentials: the password also reads as the start of an address
     table = spark.createDataFrame([(1, "see https://bob:pw12345@db.example.com or a@b.org", "")], DOCS)

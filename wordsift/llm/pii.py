@@ -5,9 +5,9 @@ schemes, words such as ``password``).  A small parser for each cue then expands
 it to the full span and validates it: no pattern is searched over a whole text.
 
 Kinds: ``email``, ``ip``, ``card``, ``phone`` (the base kinds), and ``secret``
-(the value after a password, token or key cue), ``login`` (``user:password``
-in an address) and ``id`` (a grouped national number such as ``123-45-6789``
-after an identifier cue).
+(the value after a password, token or key cue, a key known by its first letters, or a
+private key), ``login`` (``user:password`` in an address), ``id`` (a grouped national
+number such as ``123-45-6789`` after an identifier cue) and ``iban`` (a bank account).
 """
 
 from __future__ import annotations
@@ -23,19 +23,29 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from wordsift.llm.batches import text_slices, texts_of
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret", "login", "id")
+KINDS = (*BASE_KINDS, "secret", "login", "id", "iban")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ASSIGNED = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?""")
-_SECRET = re.compile(r"""([^\s"',;]{8,})""")
+_ASSIGNED = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(["']?)""")
+_VALUE = re.compile(r"""[^\s"',;]+""")
+_QUOTED = {"'": re.compile(r"[^'\n]+(?=')"), '"': re.compile(r'[^"\n]+(?=")')}
+_SCHEME = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?(?:Bearer|bearer|Basic|basic|Token|token)\s{1,3}([^\s"',;]+)""")
+_KEY_BLOCK = re.compile(r"[A-Za-z0-9+/=\s]+")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _LOGIN = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 _ID = re.compile(r"[^0-9\n]{0,20}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")
 
-_SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "apiKey", "ApiKey")
+_SECRET_CUES = (
+    "password", "passwd", "pwd", "passphrase", "token", "secret", "api_key", "apikey", "apiKey", "ApiKey",
+    "access_key", "secret_key", "private_key",
+)
+#: Keys that begin with the name of their kind, and what follows it.
+_KNOWN_KEYS = {"AKIA": r"[A-Z0-9]{16}", "ASIA": r"[A-Z0-9]{16}", "ghp_": r"[A-Za-z0-9]{36}", "xoxb-": r"[A-Za-z0-9-]{10,}", "xoxp-": r"[A-Za-z0-9-]{10,}"}
+_KEY_PATTERNS = {k: re.compile(f"{k}{p}(?![A-Za-z0-9])") for k, p in _KNOWN_KEYS.items()}
 _ID_CUES = ("SSN", "ssn", "social security", "Social Security")
 
 
@@ -46,7 +56,8 @@ def _cues() -> ahocorasick.Automaton:
             machine.add_word(w, (what, 1))
     # each usual spelling is a cue of its own: a text in lower case could have other positions
     secrets = {s for w in _SECRET_CUES for s in (w, w.capitalize(), w.title(), w.upper())}
-    for words, what in ((secrets, "secret"), (("://",), "login"), (_ID_CUES, "id")):
+    schemes = ("authorization", "Authorization", "AUTHORIZATION")
+    for words, what in ((secrets, "secret"), (("://",), "login"), (_ID_CUES, "id"), (schemes, "scheme"), (_KNOWN_KEYS, "key"), (("PRIVATE KEY-----",), "block")):
         for w in words:
             machine.add_word(w, (what, len(w)))
     machine.make_automaton()
@@ -58,6 +69,12 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def _valid_iban(text: str) -> bool:
+    """Whether the check digits fit: letters count from 10, the first four characters go last."""
+    plain = text.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -84,6 +101,8 @@ def find_spans(text: str, machine: ahocorasick.Automaton) -> list[tuple[int, int
             if last >= passed["card"] and (m := _CARD.match(text, last)):
                 digits = _digits(m[0])
                 take("card", last, m.end(), 14 <= len(digits) <= 19 and _luhn(digits))
+            if run_starts and last - 2 >= passed["iban"] and (last < 3 or not text[last - 3].isalnum()) and (m := _IBAN.match(text, max(0, last - 2))):
+                take("iban", *m.span(), _valid_iban(m[0]))
         elif cue == "email":
             start = last
             while start > passed["email"] and text[start - 1] in _LOCAL:
@@ -95,8 +114,20 @@ def find_spans(text: str, machine: ahocorasick.Automaton) -> list[tuple[int, int
                 take("phone", last, m.end(), 10 <= len(_digits(m[0])) <= 15)
         elif cue == "secret":
             # a cue within a value is passed over before it expands, or a long value would be read once per cue
-            if (m := _ASSIGNED.match(text, last + 1)) and m.end() >= passed[cue] and (m := _SECRET.match(text, m.end())):
-                take(cue, *m.span(1), True)
+            if (m := _ASSIGNED.match(text, last + 1)) and m.end() >= passed[cue]:
+                quoted = m[1] and _QUOTED[m[1]].match(text, m.end())
+                if m := quoted or _VALUE.match(text, m.end()):
+                    take(cue, *m.span(), True)
+        elif cue == "scheme":
+            if (m := _SCHEME.match(text, last + 1)) and m.start(1) >= passed["secret"]:
+                take("secret", *m.span(1), True)
+        elif cue == "key":
+            start = last + 1 - length
+            if start >= passed["secret"] and (start == 0 or not text[start - 1].isalnum()) and (m := _KEY_PATTERNS[text[start : last + 1]].match(text, start)):
+                take("secret", *m.span(), True)
+        elif cue == "block":
+            if last >= passed["secret"] and "-----BEGIN" in text[max(0, last - 40) : last] and (m := _KEY_BLOCK.match(text, last + 1)):
+                take("secret", *m.span(), True)
         else:
             pattern = {"login": _LOGIN, "id": _ID}[cue]
             m = pattern.match(text, last + 1)

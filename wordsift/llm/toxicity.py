@@ -146,7 +146,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, toxic in zip(texts_of(part), part.column(1).to_pylist(), strict=True):
             words = set(_WORD.findall(fold(text)))
             terms = {w[:k] for k in PREFIX_LENGTHS for w in words if len(w) >= k}
-            terms.update(w + "$" for w in words if 3 <= len(w) <= 30)
+            terms.update(w + "$" for w in words if len(w) >= 3)
             counts[toxic].update(terms)
         if len(counts[0]) + len(counts[1]) > 500_000:
             yield flush()
