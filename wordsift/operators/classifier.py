@@ -85,7 +85,8 @@ def classify_files(lines: DataFrame, files: DataFrame, alpha: float = 1.0) -> Da
     base = base.select("file_id", "label", "c", (prior + smoothing).alias("_base"))
 
     # Correction over the words each class holds (leave-one-out for the file's own class).
-    corr = fw.join(cw, "word").select(
+    # The model is written first, so that adaptive execution can split the rows of a word found in most files.
+    corr = fw.join(broadcast_if_small(cut_lineage(cw)), "word").select(
         "file_id",
         "c",
         (

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.text import WHITESPACE_VT
 from wordsift.operators.tokenize import tokenize
+from wordsift.session import cut_lineage
 
 
 class IncrementalWordCount:
@@ -69,6 +70,7 @@ class IncrementalWordCount:
         if seen is not None:
             done = seen.where(F.col("v") <= v).select("line_id")
             new = new.join(done, "line_id", "left_anti")
+        new = cut_lineage(new)  # read twice
         new.select("line_id").write.mode("overwrite").parquet(f"{self.root}/seen/v={v + 1}")
 
         fresh = tokenize(new, WHITESPACE_VT, keep=[], with_pos=False).groupBy("word").agg(F.count("*").alias("cnt"))
