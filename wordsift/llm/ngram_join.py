@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordsift.llm.batches import list_array, text_slices, texts_of
 from wordsift.llm.components import connected_components
-from wordsift.session import cut_lineage
+from wordsift.session import broadcast_if_small, cut_lineage
 
 _words = re.compile(r"\w+").findall
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -159,6 +159,7 @@ def similarity_join(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = cut_lineage(_signatures(docs, n, bands, rows))
     classes = signed.groupBy("copy").agg(F.min("doc_id").alias("copy_id"), F.count("*").alias("copies"))
+    classes = broadcast_if_small(cut_lineage(classes))
     members = cut_lineage(signed.select("doc_id", "copy").join(classes, "copy").select("doc_id", "copy_id", "copies"))
 
     leaders = members.where("doc_id = copy_id").select("doc_id", "copies").distinct()
@@ -216,6 +217,8 @@ def similarity_join(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
 
     leader = leaders.select(F.col("doc_id").alias("copy_id")).join(links.withColumnRenamed("doc_id", "copy_id"), "copy_id", "left")
     leader = leader.join(groups.withColumnRenamed("id", "copy_id"), "copy_id", "left")
+    # written first, so that the join can split a text with very many copies
+    leader = broadcast_if_small(cut_lineage(leader))
     return members.join(leader, "copy_id").select(
         "doc_id",
         F.coalesce("component", "copy_id").alias("class_id"),
