@@ -88,6 +88,33 @@ def test_state_goes_on_with_later_files(spark, scratch):
     assert (state["x"].keep_id, state["x"].keep_file, state["x"].seen, state["y"].seen) == (2, "g", 2, 1)
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.text_digest, lambda t: F.lit("same")])
+def test_later_deliveries_are_compared_with_the_kept_texts(spark, scratch, digest):
+    # made-up texts; the second digest is the same for all of them
+    deliveries = [[(5, "a b"), (6, "c")], [(2, "a  b"), (9, "d"), (10, "d "), (11, "d")], [(12, "d"), (1, "c"), (13, "e"), (None, None)]]
+    first, seen = {}, collections.Counter()
+    for k, data in enumerate(deliveries):
+        path = f"{scratch}/in {k}"
+        spark.createDataFrame([(i, t, "") for i, t in data], DOCS).write.parquet(path)
+        got = rows(exact_dedup.deduplicate(spark.read.parquet(path), digest, f"{scratch}/work", k), "doc_id")
+        plain = {i: re.sub("[\x20\x09-\x0d]+", " ", t or "") for i, t in data}
+        seen.update(plain.values())
+        for i in sorted(plain, key=lambda i: i or 0):
+            first.setdefault(plain[i], i)
+        assert {i: (r.keep_id, r.group_size, r.kept) for i, r in got.items()} == {i: (first[t], seen[t], first[t] == i) for i, t in plain.items()}
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    data = [(7, "x", "a"), (7, "x", "a"), (7, "y", "a"), (3, "y", "b"), (8, "z", "b"), (None, "n", "c"), (None, "n", "c"), (None, None, "c"), (4, "", "c"), (8, "z ", "b")]
+    table = spark.createDataFrame(data, DOCS)
+    found = exact_dedup.deduplicate(table).where("kept")
+    assert found.count() == 6
+    left = exact_dedup.drop_copies(table)
+    assert left.columns == table.columns
+    wanted = [(7, "x", "a"), (3, "y", "b"), (8, "z", "b"), (8, "z ", "b"), (None, "n", "c"), (None, None, "c")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_similarity_join_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 8)  # so that one group is compared in several blocks
     random.seed(5)
