@@ -22,9 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with the same text."""
-    dropped = exact_dedup.deduplicate(docs).where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group with the same text; of equal rows one stays."""
+    return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +33,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, those of scarce domains repeated until tokens come near the target shares."""
+    """All documents, those of scarce domains repeated until tokens come near the target shares.
+
+    Documents without a doc_id stay once; those that share one are repeated equally often.
+    """
     mixed = mix_documents(docs, Tables(spark, folder).read("labels"), floor=1.0, budget=1.3)
-    copies = F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))
-    return docs.join(mixed.select("doc_id", copies.alias("_copy")), "doc_id").select(docs.columns)
+    copies = mixed.where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    times = F.explode(F.sequence(F.lit(1), F.greatest("_copies", F.lit(1))))
+    return docs.join(copies, "doc_id", "left").withColumn("_copy", times).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
