@@ -7,8 +7,8 @@ from wordsift.llm import metric_search
 
 def test_search_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "PAGE", 16)
-    monkeypatch.setattr(metric_search, "SUBTREE", 300)
-    monkeypatch.setattr(metric_search, "QUERIES", 7)
+    monkeypatch.setattr(metric_search, "SUBTREE", 300 * 56)
+    monkeypatch.setattr(metric_search, "QUERIES", 7 * 56)
     random.seed(9)
     data = [(i, [random.randint(-40, 40) for _ in range(6)]) for i in range(700)]
     data += [(i, [3, 1, 4, 1, 5, 9]) for i in range(700, 800)]  # many equal vectors: ties by id

@@ -2,7 +2,8 @@
 
 Vectors get one more component that makes them equally long; the nearest of
 these by distance then has the highest inner product.  The vectors are dealt
-over subtrees.  Each holds pages of vectors around a centre with a covering
+over subtrees of bounded size.  Each subtree is read by one task, to which the
+queries are sent in blocks.  It holds pages of vectors around a centre with a covering
 radius, and per vector its distance to the centre.  A query visits pages in the
 order of what they can hold at best; the stored distances and the triangle
 inequality exclude pages, and vectors within pages, without computing products.
@@ -22,14 +23,17 @@ from pyspark.sql import functions as F
 from wordsift.session import fresh_dir
 
 PAGE = 256
-SUBTREE = 20_000
-QUERIES = 2_000
+#: Bytes of vectors in a subtree and in a block of queries, at 8 bytes a component.
+SUBTREE = 8_000_000
+QUERIES = 1_000_000
 
 
 def _dealt(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Vectors packed into groups of about ``size`` by a hash of their id, and the number of groups."""
-    n = max(1, math.ceil(vectors.count() / size))
-    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+    """Vectors packed into groups of about ``size`` bytes by a hash of their row, and the number of groups."""
+    total = vectors.agg(F.sum(8 * (F.size("vector") + 1))).first()[0] or 0
+    n = max(1, math.ceil(total / size))
+    # the vector takes part, so that even rows with one vec_id are spread
+    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int"))
     return dealt.groupBy("part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")), n
 
 
@@ -150,15 +154,19 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"), F.col("rows").alias("queries"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, part = None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                tree = _Subtree(batch.column(0)[row].as_py())
-                ids, matrix = _matrix(batch.column(1)[row])
-                out = [(q, i, s) for q, v in zip(ids.tolist(), matrix, strict=True) for s, i in tree.best(q, v, k)]
-                columns = list(zip(*out, strict=True)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
-
-    met = blocks.join(subtrees, "part").select("pages", "queries").repartition(spark.sparkContext.defaultParallelism)
+                if batch.column(1)[row].is_valid:  # a subtree comes before the queries that are sent to it
+                    tree, part = _Subtree(batch.column(1)[row].as_py()), batch.column(0)[row].as_py()
+                elif part == batch.column(0)[row].as_py():
+                    ids, matrix = _matrix(batch.column(2)[row])
+                    out = [(q, i, s) for q, v in zip(ids.tolist(), matrix, strict=True) for s, i in tree.best(q, v, k)]
+                    columns = list(zip(*out, strict=True)) or [[], [], []]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
+    met = subtrees.unionByName(blocks, allowMissingColumns=True).select("part", "pages", "queries")
+    met = met.repartitionById(n_parts, F.col("part")).sortWithinPartitions("part", F.col("pages").isNull())
     found = met.mapInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
