@@ -326,6 +326,22 @@ def test_mixing_meets_its_targets(spark):
         assert r.rate >= 0 and r.copies in (int(r.rate), int(r.rate) + 1)
         tokens[r.domain] += r.rate * len((r.text or "").split())
     assert abs(tokens["loud"] / tokens.total() - 0.5) < 0.02
+    assert max(map(abs, got.first().gap)) < 0.001
+    # a floor of 1 keeps all quiet texts, three quarters of the tokens, so this target cannot be met
+    kept = mixing.mix(table, table.where("doc_id < 200").select("text", "domain"), {"loud": 1.0}, floor=1.0).first()
+    assert kept.gap[1] < -0.5
+
+
+def test_mixing_tells_domains_by_their_words(spark):
+    # made-up languages that share all letters
+    random.seed(10)
+    own = {d: ["".join(random.sample("abcdefgh", 4)) for _ in range(8)] for d in "xyz"}
+    data = [(i, " ".join("".join(random.choices("abcdefgh", k=4)) if random.random() < 0.7 else random.choice(own["xyz"[i % 3]]) for _ in range(50)), "xyz"[i % 3]) for i in range(300)]
+    table = spark.createDataFrame(data, "doc_id int, text string, domain string")
+    model = mixing.fit_domains(table.where("doc_id < 150").select("text", "domain"))
+    assert set(own["y"]) <= set(model.words[1])
+    for r in mixing.memberships(table.where("doc_id >= 150"), model, ["doc_id", "domain"]).collect():
+        assert r.membership[list(model).index(r.domain)] > 0.9
 
 
 def test_mixing_sees_repetition_capitals_and_punctuation(spark):

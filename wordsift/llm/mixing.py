@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import json
 import math
+import string
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsift.session import cut_lineage
@@ -19,9 +22,52 @@ from wordsift.session import cut_lineage
 #: Evidence of the classifier: shares and averages that differ between kinds of text, cut into bins.
 BINS = 12
 
+#: Telling words per domain, and the least share of documents by which a domain must use one more often than others.
+TELLING, MORE_OFTEN = 32, 0.05
 
-def evidence(text: Column) -> dict[str, Column]:
-    """Numbers from 0 to about 1 that describe how a text is written: its characters, and how often words repeat."""
+
+@dataclass(frozen=True)
+class DomainModel:
+    """What tells domains apart; iterates over their names."""
+
+    words: list[list[str]]
+    """Per domain its telling words."""
+    scores: dict[str, list[list[float]]]
+    """Log-probabilities per domain: first the domain's own, then per evidence and bin."""
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.scores)
+
+
+def _words(text: Column) -> Column:
+    """Words in lower case; marks and white space part them."""
+    marks = "\n\t\r" + string.punctuation
+    return F.split(F.translate(F.lower(text), marks, " " * len(marks)), " ")
+
+
+def telling_words(labelled: DataFrame) -> list[list[str]]:
+    """Per domain, in alphabetical order, the words that most set its documents apart, from rows (text, domain)."""
+    sizes = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    domains = sorted(sizes)
+    held = labelled.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where("word != ''")
+    shares = [F.count_if(F.col("domain") == d) / sizes[d] for d in domains]
+    shared = held.groupBy("word").agg(*[s.alias(f"_{k}") for k, s in enumerate(shares)])
+    every = sum((F.col(f"_{k}") for k in range(len(domains))), F.lit(0.0))
+    others = max(1, len(domains) - 1)
+    more = [F.struct(F.lit(k).alias("k"), (F.col(f"_{k}") - (every - F.col(f"_{k}")) / others).alias("more")) for k in range(len(domains))]
+    if not more:
+        return []
+    found = shared.select("word", F.inline(F.array(*more))).where(F.col("more") >= MORE_OFTEN)
+    best = Window.partitionBy("k").orderBy(F.desc("more"), "word")
+    top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= TELLING).collect()
+    return [sorted(r.word for r in top if r.k == k) for k in range(len(domains))]
+
+
+def evidence(text: Column, telling: list[list[str]]) -> dict[str, Column]:
+    """Numbers from 0 to about 1 that describe how a text is written.
+
+    They tell its characters, how often words repeat, and which domains' telling words it uses.
+    """
     text = F.coalesce(text, F.lit(""))
     size = F.octet_length(text)
 
@@ -35,9 +81,15 @@ def evidence(text: Column) -> dict[str, Column]:
     # one pass leaves capitals, punctuation and symbols, which are few
     special = F.regexp_replace(text, r"[a-z \n[^\p{Lu}\p{P}\p{S}]]++", "")
     capitals = F.regexp_count(special, F.lit(r"\p{Lu}"))
-    words = F.split(F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" ")), " ")
+    words = _words(text)
+    different = F.array_distinct(words)
     # on a log scale, the share of different words hardly depends on a text's length
-    variety = F.log(F.size(F.array_distinct(words)) + 1.0) / F.log(F.size(words) + 1.0)
+    variety = F.log(F.size(different) + 1.0) / F.log(F.size(words) + 1.0)
+
+    def listed(some: list[str]) -> Column:
+        return F.array(*map(F.lit, some)).cast("array<string>")
+
+    told = F.array_intersect(different, listed(sorted({w for own in telling for w in own})))
 
     return {
         "size": F.log10(size + 1.0) / 6,
@@ -47,38 +99,41 @@ def evidence(text: Column) -> dict[str, Column]:
         "capitals": 2 * capitals / F.greatest(size, F.lit(1)),
         "repetition": F.greatest(F.lit(0.0), 1 - 2 * (1 - variety)),
         "other letters": 2 * (size - F.length(text)) / F.greatest(size, F.lit(1)),
-        "umlauts": share("äü", 15),
-        "tildes": share("ñó", 15),
-        "graves": share("éè", 15),
+    } | {
+        f"words of domain {k}": F.size(F.array_intersect(told, listed(own))) / F.greatest(F.size(told), F.lit(1))
+        for k, own in enumerate(telling)
     }
 
 
-def _binned(docs: DataFrame, kept: list[str]) -> DataFrame:
+def _binned(docs: DataFrame, kept: list[str], telling: list[list[str]]) -> DataFrame:
     """``kept`` and ``bins``, one small number per kind of evidence."""
-    found = evidence(F.col("text"))
+    found = evidence(F.col("text"), telling)
     bins = F.array(*[F.least(F.floor(v * BINS), F.lit(BINS - 1)).cast("int") for v in found.values()])
     return docs.select(*kept, bins.alias("bins"))
 
 
-def fit_domains(labelled: DataFrame) -> dict[str, list[list[float]]]:
-    """Log-probabilities per domain from rows (text, domain): first the domain's own, then per evidence and bin.
+def fit_domains(labelled: DataFrame) -> DomainModel:
+    """A model fitted on rows (text, domain).
 
-    Rows with a null domain are left out.  The model has a fixed size per domain.
+    Rows with a null domain are left out.  The model has a bounded size per domain.
     """
-    rows = _binned(labelled.where("domain is not null"), ["domain"])
+    labelled = cut_lineage(labelled.where("domain is not null").select("text", "domain"))
+    telling = telling_words(labelled)
+    rows = _binned(labelled, ["domain"], telling)
     counts = rows.select("domain", F.posexplode("bins").alias("kind", "bin")).groupBy("domain", "kind", "bin").count().collect()
-    kinds = len(evidence(F.lit("")))
+    kinds = len(evidence(F.lit(""), telling))
     table: dict[str, list[list[float]]] = {}
     for r in counts:
         table.setdefault(r.domain, [[0.0] * BINS for _ in range(kinds)])[r.kind][r.bin] = r["count"]
     total = sum(sum(t[0]) for t in table.values())
-    return {
+    scores = {
         d: [[math.log(sum(t[0]) / total)], *([math.log((n + 0.5) / (sum(row) + 0.5 * BINS)) for n in row] for row in t)]
         for d, t in sorted(table.items())
     }
+    return DomainModel(telling, scores)
 
 
-def memberships(docs: DataFrame, model: dict[str, list[list[float]]], kept: list[str]) -> DataFrame:
+def memberships(docs: DataFrame, model: DomainModel, kept: list[str]) -> DataFrame:
     """``kept`` and ``membership``, the probability of each domain in the model's order, rounded to thousandths.
 
     Rounding leaves few different memberships, over which documents can be summed up.
@@ -89,22 +144,24 @@ def memberships(docs: DataFrame, model: dict[str, list[list[float]]], kept: list
         return sum(terms, F.lit(rows[0][0]))
 
     # one column per domain and step: inside a lambda, Spark would work out the evidence again for each element
-    domains = [f"_{d}" for d in range(len(model))]
-    scored = _binned(docs, kept).select(*kept, *[logit(r).alias(d) for d, r in zip(domains, model.values(), strict=True)])
+    domains = [f"_{d}" for d in range(len(model.scores))]
+    scores = [logit(r).alias(d) for d, r in zip(domains, model.scores.values(), strict=True)]
+    scored = _binned(docs, kept, model.words).select(*kept, *scores)
     top = scored.withColumn("_top", F.greatest(*domains, F.lit(-1e9)))
     odds = top.select(*kept, *[F.exp(F.col(d) - F.col("_top")).alias(d) for d in domains])
     total = odds.withColumn("_total", sum((F.col(d) for d in domains), F.lit(0.0)))
     return total.select(*kept, F.array(*[F.round(F.col(d) / F.col("_total"), 3) for d in domains]).alias("membership"))
 
 
-def fit_rates(groups: DataFrame, targets: list[float], floor: float = 0.0, rounds: int = 60, tolerance: float = 5e-4) -> list[list[float]]:
-    """Steps that turn a membership into a rate, from rows (membership, tokens).
+def fit_rates(groups: DataFrame, targets: list[float], floor: float = 0.0, rounds: int = 60, tolerance: float = 5e-4) -> tuple[list[list[float]], list[float]]:
+    """Steps that turn a membership into a rate, and the gap that remains per domain, from rows (membership, tokens).
 
     Minimises the squared gap between the expected tokens per domain and
     ``targets`` (shares of all tokens) by accelerated projected gradient over the
     rates.  Each round is one sum over ``groups``; a rate depends on the
     membership alone, so the rounds' gaps, one number per domain, describe all
-    rates.  A row's rate is recovered by ``rate``.
+    rates.  A row's rate is recovered by ``rate``.  Targets out of reach, such as
+    those of a domain without documents, leave a gap after the last round.
     """
     n = len(targets)
     member = [F.get("membership", F.lit(d)) for d in range(n)]
@@ -113,14 +170,18 @@ def fit_rates(groups: DataFrame, targets: list[float], floor: float = 0.0, round
     gram = groups.agg(*[F.sum(weight * member[a] * member[b]) for a in range(n) for b in range(n)]).first()
     largest = max(sum(abs(gram[a * n + b] or 0.0) for b in range(n)) for a in range(n)) or 1.0  # bounds the curvature
     steps: list[list[float]] = []
+
+    def gaps(point: str) -> list[float]:
+        rated = groups.withColumn("rate", rate(F.col("membership"), steps, floor)[point])
+        got = rated.agg(*[F.sum(weight * F.col("rate") * m) for m in member]).first()
+        return [t - (g or 0.0) for t, g in zip(targets, got, strict=True)]
+
     for k in range(rounds):
-        ahead = groups.withColumn("ahead", rate(F.col("membership"), steps, floor)["ahead"])
-        got = ahead.agg(*[F.sum(weight * F.col("ahead") * m) for m in member]).first()
-        gaps = [(t - (g or 0.0)) / largest for t, g in zip(targets, got, strict=True)]
-        if max(abs(g) * largest for g in gaps) < tolerance:
+        ahead = gaps("ahead")
+        if max(map(abs, ahead)) < tolerance:
             break
-        steps.append([*gaps, k / (k + 3)])
-    return steps
+        steps.append([*(g / largest for g in ahead), k / (k + 3)])
+    return steps, gaps("now")
 
 
 def rate(membership: Column, steps: list[list[float]], floor: float = 0.0) -> Column:
@@ -140,11 +201,12 @@ def rate(membership: Column, steps: list[list[float]], floor: float = 0.0) -> Co
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 0.0, budget: float = 1.0) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``membership`` (array, domains in alphabetical order), ``rate`` and ``copies``.
+    """Per row of ``docs``: ``doc_id``, ``membership`` (array, domains in alphabetical order), ``rate``, ``copies`` and ``gap``.
 
     ``rate`` is how often a document should be read on average, at least
     ``floor``; ``copies`` is a whole number with that average, drawn by a hash of
-    the doc_id.  ``labelled`` has rows (text, domain).  ``targets`` gives the wanted
+    the doc_id.  ``gap``, the same in all rows, is what each domain lacks of its wanted
+    share of tokens with these rates.  ``labelled`` has rows (text, domain).  ``targets`` gives the wanted
     share of tokens per domain; domains it does not name get 0, domains without
     labelled rows are left out, and the rest is scaled to ``budget``, the wanted
     tokens relative to those of ``docs``.  With a floor of 1 and a budget above 1,
@@ -161,9 +223,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor:
     if total:
         rated = cut_lineage(memberships(counted, model, ["doc_id", "tokens"]))
         groups = rated.groupBy("membership").agg(F.sum("tokens").alias("tokens")).repartition(8)
-        steps = fit_rates(cut_lineage(groups), [budget * w / total for w in wanted.values()], floor)
+        steps, gap = fit_rates(cut_lineage(groups), [budget * w / total for w in wanted.values()], floor)
     else:
         rated, steps = counted.select("doc_id", F.array().cast("array<double>").alias("membership")), []
+        gap = []
     rated = rated.withColumn("rate", rate(F.col("membership"), steps, floor)["now"])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    return rated.select("doc_id", "membership", "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+    return rated.select("doc_id", "membership", "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"), F.array(*map(F.lit, gap)).cast("array<double>").alias("gap"))
