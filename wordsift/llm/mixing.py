@@ -23,7 +23,7 @@ from wordsift.session import cut_lineage
 BINS = 12
 
 #: Telling words per domain, and the least share of documents by which a domain must use one more often than others.
-TELLING, MORE_OFTEN = 32, 0.05
+TELLING, MORE_OFTEN = 32, 0.2
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,14 @@ def telling_words(labelled: DataFrame) -> list[list[str]]:
     """Per domain, in alphabetical order, the words that most set its documents apart, from rows (text, domain)."""
     sizes = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
     domains = sorted(sizes)
+    if not domains:
+        return []
     held = labelled.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where("word != ''")
     shares = [F.count_if(F.col("domain") == d) / sizes[d] for d in domains]
     shared = held.groupBy("word").agg(*[s.alias(f"_{k}") for k, s in enumerate(shares)])
     every = sum((F.col(f"_{k}") for k in range(len(domains))), F.lit(0.0))
     others = max(1, len(domains) - 1)
     more = [F.struct(F.lit(k).alias("k"), (F.col(f"_{k}") - (every - F.col(f"_{k}")) / others).alias("more")) for k in range(len(domains))]
-    if not more:
-        return []
     found = shared.select("word", F.inline(F.array(*more))).where(F.col("more") >= MORE_OFTEN)
     best = Window.partitionBy("k").orderBy(F.desc("more"), "word")
     top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= TELLING).collect()
@@ -119,7 +119,8 @@ def fit_domains(labelled: DataFrame) -> DomainModel:
     """
     labelled = cut_lineage(labelled.where("domain is not null").select("text", "domain"))
     telling = telling_words(labelled)
-    rows = _binned(labelled, ["domain"], telling)
+    # materialised, else the evidence is worked out again for each of its kinds
+    rows = cut_lineage(_binned(labelled, ["domain"], telling))
     counts = rows.select("domain", F.posexplode("bins").alias("kind", "bin")).groupBy("domain", "kind", "bin").count().collect()
     kinds = len(evidence(F.lit(""), telling))
     table: dict[str, list[list[float]]] = {}
