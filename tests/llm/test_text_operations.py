@@ -164,6 +164,20 @@ def test_fields_of_plain_words_need_many_values(spark):
     assert [got[i].text for i in range(1, 18)] == [t.split("\n")[1] for t in texts[1:]]
 
 
+def test_lines_with_fields_in_many_places_are_found_once(spark):
+    words = [f"{a}{b}word" for a in "bcdf" for b in "aei"]  # made-up text
+    texts = [" ".join(words)] * 30
+    texts += [" ".join(words[:k] + [f"{'xyzvwpqr'[i]}other"] + words[k + 1 :]) for k in range(len(words)) for i in range(8)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    lines = template_lines.line_templates(docs)
+    fields = template_lines.field_templates(lines)
+    assert fields.groupBy("template").count().agg({"count": "max"}).first()[0] == len(words)
+    found = template_lines.recurring_templates(lines, fields)
+    assert found.count() == found.select("template").distinct().count() == len(set(texts))
+    got = rows(template_lines.drop_shared_lines(docs), "doc_id")
+    assert [got[i].text for i in range(len(texts))] == texts[:1] + [""] * (len(texts) - 1)
+
+
 def test_lines_that_differ_in_a_telling_word_stay(spark):
     doses = [f"Take two tablets of {drug} every morning with water" for drug in ("aspirin", "warfarin")]
     said = [f"He said {word}" for word in ("yes", "no", "maybe", "so", "it", "that", "this", "nothing", "much", "more")]

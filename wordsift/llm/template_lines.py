@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordsift.operators.ranking import top_k_per_group
 from wordsift.session import broadcast_if_small, cut_lineage, fresh_dir
 
 #: Leading or trailing tokens that choose a leaf; lines of fewer than twice as many use half of theirs.
@@ -85,12 +86,29 @@ def field_templates(lines: DataFrame) -> DataFrame:
     return cut_lineage(parts.join(broadcast_if_small(fields), "varied", "left_semi"))
 
 
-def _recurring(held: DataFrame, chars: Column) -> DataFrame:
+def _recurring(held: DataFrame) -> DataFrame:
     """Templates that occur in more documents than chance explains, each with its ``first`` document."""
-    held = held.select("template", "doc_id", "chars").distinct()
-    shared = held.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.first("chars").alias("chars"))
-    # written first, so that the join can split a template that very many lines share, or broadcast few templates
-    return broadcast_if_small(cut_lineage(shared.where(chars * (F.col("n") - 1) >= EVIDENCE).select("template", "first")))
+    shared = held.distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.first("chars").alias("chars"))
+    return shared.where(F.col("chars") * (F.col("n") - 1) >= EVIDENCE).select("template", "first")
+
+
+def recurring_templates(lines: DataFrame, fields: DataFrame) -> DataFrame:
+    """Templates of lines that recur, as they are or with a field: ``template``, ``low`` and ``high``.
+
+    A line may recur with a field in many places, and each of these has a first
+    document.  ``low`` and ``high`` are the smallest and largest of them: only if
+    both are a line's own document does the line stay.
+
+    Fields are counted over templates, not over lines.  ``EVIDENCE`` documents
+    beyond the first suffice for any field, so that many of each template decide.
+    """
+    held = lines.select("template", "doc_id", "chars")
+    with_field = held.select("template", "doc_id").join(fields, "template", "left_semi").distinct()
+    enough = top_k_per_group(with_field, ["template"], [F.col("doc_id")], EVIDENCE + 1)
+    varied = fields.join(enough, "template").select(F.col("varied").alias("template"), "doc_id", (F.col("chars") - EVIDENCE).alias("chars"))
+    shared = broadcast_if_small(cut_lineage(_recurring(varied).withColumnRenamed("template", "varied")))
+    firsts = _recurring(held).unionByName(fields.join(shared, "varied").select("template", "first"))
+    return firsts.groupBy("template").agg(F.min("first").alias("low"), F.max("first").alias("high"))
 
 
 def drop_shared_lines(docs: DataFrame) -> DataFrame:
@@ -111,11 +129,10 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
     lines = spark.read.schema(_LINES).parquet(path)
     plain = lines.where("chars > 0").select("doc_id", "key", "line", "template", "chars")
     fields = broadcast_if_small(field_templates(lines))
-    varied = plain.drop("chars").join(fields, "template").select("doc_id", "key", "line", F.col("varied").alias("template"), "chars")
-    found = []
-    for placed, chars in ((plain, F.col("chars")), (varied, F.col("chars") - EVIDENCE)):
-        found.append(placed.join(_recurring(placed, chars), "template").where("doc_id != first").select("doc_id", "key", "line"))
-    dropped = found[0].unionByName(found[1]).groupBy("doc_id", "key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    # written first, so that the join can split a template that very many lines share, or broadcast few templates
+    recurring = broadcast_if_small(cut_lineage(recurring_templates(plain, fields)))
+    found = plain.join(recurring, "template").where("doc_id != low or doc_id != high")
+    dropped = found.groupBy("doc_id", "key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     dropped = broadcast_if_small(cut_lineage(dropped))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_dropped"]).alias("row"))  # no name can clash
