@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -388,6 +389,13 @@ def test_pieces_equal_the_format_and_decode(spark):
         assert got[i].decoded == (text or "")
 
 
+def test_many_lists_of_pieces_are_decoded_at_once():
+    table = pa.array([b" a", b"b", b" ", b"\xe2", b"\x96", b"\x81", b""], pa.binary())
+    lists = pa.array([[1], [0, 1], None, [], [2, 2, 1], [3, 4, 5], [1, 3], [6, 0], [0]], pa.list_(pa.int32()))
+    assert pieces.decode_ids(lists, table).to_pylist() == ["b", "ab", "", "", " b", "▁", "b\ufffd", "a", "a"]
+    assert pieces.decode_ids(lists[1:5], table).to_pylist() == ["ab", "", "", " b"]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_token_counts_follow_edits(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK", 3)

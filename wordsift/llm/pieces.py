@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -28,6 +29,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(44)
 _NEVER = np.int64(1 << 40)
 
+#: Rows whose pieces are put together at once.
+DECODED_ROWS = 1000
+
 
 @dataclass
 class Vocabulary:
@@ -264,23 +268,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return kept.mapInArrow(encoded, StructType([*kept.schema, StructField("pieces", ArrayType(IntegerType()))]))
 
 
-def decode_ids(ids: list[int], pieces: list[str]) -> str:
-    """The text of piece ids; bytes that form no character become replacement characters."""
-    text = "".join(map(pieces.__getitem__, ids)).replace(SPACE, " ")
-    return text.encode("utf-8", "surrogateescape").decode("utf-8", "replace").removeprefix(" ")
+def decode_ids(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of piece ids; bytes that form no character become replacement characters."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    joined = pc.binary_join(list_array(offsets, pieces.take(ids.flatten()), pieces.type), b"")
+    joined = pc.replace_substring_regex(joined, r"\A ", "", max_replacements=1)
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # some text is not valid UTF-8
+        return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``pieces``; null and empty arrays give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    shared = encoded.sparkSession.sparkContext.broadcast([p.replace(SPACE, " ").encode("utf-8", "surrogateescape") for p in vocabulary.pieces])
     names = [c for c in encoded.columns if c != "decoded"]
     kept = encoded.select(*[f"`{c}`" for c in names])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
+        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            ids = batch.column(names.index("pieces"))
-            texts = pa.array([decode_ids(ids[k].values.to_pylist() if ids[k].is_valid else [], pieces) for k in range(len(ids))], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*names, "decoded"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = decode_ids(part.column(names.index("pieces")), pieces)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*names, "decoded"])
 
     return kept.mapInArrow(decoded, StructType([*kept.schema, StructField("decoded", StringType())]))
